@@ -45,7 +45,9 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int = 20) -> Column
     column (lo == hi) puts every value in bin 1.
     """
     raw = F.floor(F.lit(float(bins)) * (x - lo) / (hi - lo)).cast("int") + 1
-    return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.lit(bins), raw))
+    # `least` skips nulls, so a missing x is kept null explicitly.
+    return F.when(x.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(1)).otherwise(
+        F.least(F.lit(bins), raw))
 
 
 def at_least_decimal(score: Column, k: int, scale: int = 10) -> Column:
