@@ -226,20 +226,25 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probability: float =
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Approximate distinct non-null values per column, exact for small cardinalities.
 
-    A first pass estimates every column with HyperLogLog++ (`approx_count_distinct`).
-    Columns whose estimate is at most `exact_below` are then counted exactly with
-    `collect_set`, whose buffers are bounded by that estimate, in a second pass.
+    Columns are stacked into (column_name, value) rows with the value as text (the
+    text of a value is unique to it, NaN included), so one HyperLogLog++ sketch per
+    column is grouped by column name instead of one wide aggregation buffer per
+    column. At rsd = 1% the estimate lies within 5% of the truth with overwhelming
+    probability. Columns estimated at most `exact_below` are recounted exactly with
+    `collect_set`, whose buffers that estimate bounds.
     """
     cols = df.columns
-    est = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)],
-                 *[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}")
-                   for i, c in enumerate(cols)]).first()
-    small = [i for i in range(len(cols)) if est[f"d{i}"] <= exact_below]
+    long = stack_columns(df, cols, as_double=False).where(F.col("value").isNotNull())
+    est = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("non_null"),
+                                          F.approx_count_distinct("value", rsd).alias("approx"))
+    found = {r["column_name"]: (r["non_null"], r["approx"]) for r in est.collect()}
+    small = [c for c in cols if c in found and found[c][1] <= exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.size(F.collect_set(F.col(f"`{cols[i]}`"))).alias(f"e{i}")
-                       for i in small]).first()
-        exact = {i: row[f"e{i}"] for i in small}
-    rows = [(c, int(est[f"n{i}"]), int(exact.get(i, est[f"d{i}"]))) for i, c in enumerate(cols)]
+        rows = (long.where(F.col("column_name").isin(small)).groupBy("column_name")
+                .agg(F.size(F.collect_set("value")).alias("n")).collect())
+        exact = {r["column_name"]: r["n"] for r in rows}
+    out = [(c, int(found.get(c, (0, 0))[0]), int(exact.get(c, found.get(c, (0, 0))[1])))
+           for c in cols]
     return df.sparkSession.createDataFrame(
-        rows, "column_name string, non_null bigint, approx_distinct bigint")
+        out, "column_name string, non_null bigint, approx_distinct bigint")
