@@ -8,7 +8,7 @@ prediction derived from those numbers so that it is consistent with them.
 
 from __future__ import annotations
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LinearSVCModel, LogisticRegression,
                                        NaiveBayes, NaiveBayesModel, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
@@ -65,3 +65,15 @@ def score_rows(model: Model, rows: DataFrame) -> DataFrame:
     else:
         pred = F.when(p1 > 0.5, 1.0).otherwise(0.0)
     return out.select(*keep, pred.alias("prediction"), p1.alias("p_denied"), p1.alias("score"))
+
+
+def score_batch(model: PipelineModel, batch: DataFrame) -> DataFrame:
+    """Decisions for validated batch rows with a saved scoring pipeline.
+
+    The pipeline's last stage is the classifier; the earlier stages clean and
+    featurise the rows. Returns file_name, line_no, id, prediction and p_denied.
+    """
+    classifier = model.stages[-1]
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(batch)
+    scored = score_rows(classifier, prepared)
+    return scored.select("file_name", "line_no", "id", "prediction", "p_denied")

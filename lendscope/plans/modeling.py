@@ -26,7 +26,7 @@ from lendscope.operators import evaluation as ev
 from lendscope.operators import features as fx
 from lendscope.operators.clean import (APPLICATION_ROW_KEY, ApplicationCleanerModel,
                                        clean_applications, drop_duplicates, fill_categories)
-from lendscope.operators.models import FAMILIES, family_of, make_classifier, score_rows
+from lendscope.operators.models import FAMILIES, family_of, make_classifier, score_batch, score_rows
 from lendscope.schema import FEATURE_CATEGORY_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources import csv_lines
@@ -342,14 +342,6 @@ def scoring_pipeline(spark: SparkSession, root: str) -> str:
     return path
 
 
-def score_batch(model: PipelineModel, batch: DataFrame) -> DataFrame:
-    """Decisions for validated batch rows: prediction and p_denied per source line."""
-    classifier = model.stages[-1]
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(batch)
-    scored = score_rows(classifier, prepared)
-    return scored.select("file_name", "line_no", "id", "prediction", "p_denied")
-
-
 def score_new_applications(spark: SparkSession, root: str) -> DataFrame:
     """Score the validated CSV batch with the saved winner and append the decisions."""
     model = PipelineModel.load(scoring_pipeline(spark, root))
