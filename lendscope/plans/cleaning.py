@@ -2,13 +2,63 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div
 from lendscope.operators.clean import clean_applications
+from lendscope.session import scratch_path, unique_table_name
+from lendscope.sources.sinks import create_table, overwrite_table, write_csv
 from lendscope.sources.tables import read_applications
 
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class CleanExport:
+    """Where the cleaned applications went, and what could not be imputed."""
+    table: DataFrame
+    csv_path: str
+    table_name: str
+    replaced_table_name: str
+    all_null_columns: list[str]
+
+
+def clean_and_export(spark: SparkSession, root: str, csv_path: str, table_name: str,
+                     replaced_table_name: str, fmt: str = "parquet",
+                     relative_error: float = 1e-4) -> CleanExport:
+    """Load, clean and export applications.
+
+    Reads applications with the declared schema, drops exact repeats, fills missing
+    categories with 'Unknown' and imputes numeric nulls with column medians (a
+    sketch within `relative_error` ranks), then writes the cleaned rows three ways:
+    CSV with a header (replacing earlier output), a new catalog table (failing if it
+    exists) and a second catalog table replaced in the named format. Numeric
+    columns with no value at all stay null and are reported.
+    """
+    raw = read_applications(spark, root)
+    cleaned, model = clean_applications(raw, exact=False)
+    missing = model.all_null_columns()
+    if missing:
+        log.warning("columns left all-null after cleaning: %s", ", ".join(missing))
+    # The first catalog table is written from the plan; the other sinks read it back,
+    # so the cleaning plan runs once.
+    stored = create_table(cleaned, table_name)
+    write_csv(stored, csv_path)
+    overwrite_table(stored, replaced_table_name, fmt)
+    return CleanExport(stored, csv_path, table_name, replaced_table_name, missing)
+
+
+def clean_export_applications(spark: SparkSession, root: str) -> DataFrame:
+    """The load-clean-export job with fresh output names; returns the stored table."""
+    result = clean_and_export(spark, root, scratch_path(spark, "cleaned_csv"),
+                              unique_table_name("cleaned_applications"),
+                              unique_table_name("cleaned_applications_latest"))
+    return result.table
+
 
 def cleaned_applications(spark: SparkSession, root: str, exact: bool = True,
                          numeric_cols=None, category_cols=None) -> DataFrame:
