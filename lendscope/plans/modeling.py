@@ -31,7 +31,7 @@ from lendscope.schema import FEATURE_CATEGORY_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources import csv_lines
 from lendscope.sources.sinks import append_table, create_table
-from lendscope.sources.tables import read_applications, read_table
+from lendscope.sources.tables import read_applications
 
 ROW_KEY = ["id", "received_at"]
 CV_FOLDS = 3
@@ -344,9 +344,7 @@ def scoring_pipeline(spark: SparkSession, root: str) -> str:
 
 def score_new_applications(spark: SparkSession, root: str) -> DataFrame:
     """Score the validated CSV batch with the saved winner and append the decisions."""
+    from lendscope.plans.ingest import parsed_export_lines
     model = PipelineModel.load(scoring_pipeline(spark, root))
-    parsed = csv_lines.parse_lines(read_table(spark, root, "application_csv_lines"))
-    batch_path = scratch_path(spark, "ingested_batch")
-    csv_lines.valid_rows(parsed).write.parquet(batch_path)
-    decisions = score_batch(model, spark.read.parquet(batch_path))
+    decisions = score_batch(model, csv_lines.valid_rows(parsed_export_lines(spark, root)))
     return append_table(decisions, unique_table_name("decisions"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.expressions import safe_div, utc_month
+from lendscope.functions.expressions import utc_month
 from lendscope.operators import evaluation as ev
 from lendscope.sources.tables import read_table
 
