@@ -48,22 +48,26 @@ def score_rows(model: Model, rows: DataFrame) -> DataFrame:
     """Apply a fitted classifier; add prediction, p_denied and score.
 
     * SVM: score is the margin, prediction is 1.0 exactly when margin > 0.
-    * Naive Bayes: prediction is the class with the higher log score (tie: 0.0),
-      so NaN features give prediction 0.0.
+    * Naive Bayes: prediction is the class with the higher log score (tie: 0.0).
     * Others: prediction is 1.0 exactly when p_denied > 0.5.
+
+    A row with a NaN feature gets a NaN probability or margin; Spark orders NaN above
+    every number, so the comparisons exclude NaN explicitly and such rows are
+    predicted 0.0 by every family.
     """
     out = model.transform(rows)
     raw = vector_to_array("rawPrediction")
     keep = [c for c in rows.columns]
     if isinstance(model, LinearSVCModel):
         margin = raw[1]
-        return out.select(*keep, F.when(margin > 0, 1.0).otherwise(0.0).alias("prediction"),
+        return out.select(*keep, F.when((margin > 0) & ~F.isnan(margin), 1.0).otherwise(0.0)
+                          .alias("prediction"),
                           F.lit(None).cast("double").alias("p_denied"), margin.alias("score"))
     p1 = vector_to_array("probability")[1]
     if isinstance(model, NaiveBayesModel):
-        pred = F.when(raw[1] > raw[0], 1.0).otherwise(0.0)
+        pred = F.when((raw[1] > raw[0]) & ~F.isnan(raw[1]) & ~F.isnan(raw[0]), 1.0).otherwise(0.0)
     else:
-        pred = F.when(p1 > 0.5, 1.0).otherwise(0.0)
+        pred = F.when((p1 > 0.5) & ~F.isnan(p1), 1.0).otherwise(0.0)
     return out.select(*keep, pred.alias("prediction"), p1.alias("p_denied"), p1.alias("score"))
 
 
