@@ -67,7 +67,7 @@ def norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+    return tuple((x is None, f"{x:.10g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def sorted_rows(rows):
