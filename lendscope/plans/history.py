@@ -15,10 +15,17 @@ from lendscope.sources.tables import read_applications, read_table
 LATE_SECONDS = 86_400
 
 
-def current_applications(spark: SparkSession, root: str, count_versions: bool = False) -> DataFrame:
-    """One row per application id: the most recently received record."""
-    return versions.latest_rows(read_applications(spark, root), "id", ["received_at"],
-                                count_versions=count_versions)
+def current_applications(spark: SparkSession, root: str, count_versions: bool = False,
+                         columns: list[str] | None = None) -> DataFrame:
+    """One row per application id: the most recently received record.
+
+    With `columns`, only those (plus id and received_at) are read and carried, so
+    the scan prunes every other column of the wide table.
+    """
+    raw = read_applications(spark, root)
+    if columns is not None:
+        raw = raw.select("id", "received_at", *[c for c in columns if c not in ("id", "received_at")])
+    return versions.latest_rows(raw, "id", ["received_at"], count_versions=count_versions)
 
 
 def latest_application_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +73,9 @@ FROM cur LEFT JOIN u ON cur.id = u.application_id
 
 
 def denial_rate_by_branch(spark: SparkSession, root: str) -> DataFrame:
-    return versions.denial_rate_by_branch(current_applications(spark, root),
-                                          read_table(spark, root, "branches"))
+    return versions.denial_rate_by_branch(
+        current_applications(spark, root, columns=["branch_id", "status"]),
+        read_table(spark, root, "branches"))
 
 
 DENIAL_RATE_BY_BRANCH_SQL = f"""
@@ -82,8 +90,9 @@ FROM j GROUP BY 1, 2, 3
 
 
 def applications_at_closed_branches(spark: SparkSession, root: str) -> DataFrame:
-    return versions.applications_at_closed_branches(current_applications(spark, root),
-                                                    read_table(spark, root, "branches"))
+    return versions.applications_at_closed_branches(
+        current_applications(spark, root, columns=["branch_id", "applied_at"]),
+        read_table(spark, root, "branches"))
 
 
 APPLICATIONS_AT_CLOSED_BRANCHES_SQL = f"""
@@ -96,7 +105,8 @@ WHERE b.closed_on IS NOT NULL AND cur.applied_at::DATE >= b.closed_on
 
 
 def monthly_denial_trend(spark: SparkSession, root: str) -> DataFrame:
-    current = current_applications(spark, root)
+    current = current_applications(spark, root,
+                                   columns=["applied_at", "loan_type", "status", "loan_amount"])
     return (current.groupBy(utc_month("applied_at").alias("month"), "loan_type")
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count_if(F.col("status") == 1).cast("long").alias("denied"),
@@ -165,6 +175,6 @@ FROM s GROUP BY 1, 2
 
 def income_median_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Approximate income quartiles per (region, status) over current rows."""
-    current = current_applications(spark, root).select("region", "status", "income")
+    current = current_applications(spark, root, columns=["region", "status", "income"])
     return approx_quantiles(current, ["region", "status"], "income",
                             {"q25": 0.25, "q50": 0.5, "q75": 0.75}, 0.01)
