@@ -74,22 +74,28 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_category_indexer(df: DataFrame, columns: Sequence[str] = FEATURE_CATEGORY_COLUMNS,
-                         suffix: str = "_index") -> tuple[StringIndexerModel, DataFrame]:
+                         suffix: str = "_index") -> tuple[PipelineModel, DataFrame]:
     """Learn frequency-ranked indexes for the columns; unseen values get the next index.
 
-    Returns the indexer model and the learned (column_name, value, rows, index) table.
-    Only each column's distinct values (a few per category) reach the driver.
+    Returns a pipeline of one StringIndexerModel per column (each keeps its own
+    label count, so a column's unseen index is its number of learned values) and
+    the learned (column_name, value, rows, index) table. Only each column's
+    distinct values (a few per category) reach the driver.
     """
     table = category_counts(df, columns)
     rows = table.select("column_name", "value", "index").collect()
     by_col: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
     for r in rows:
         by_col[r["column_name"]].append((r["index"], r["value"]))
-    labels = [[v for _, v in sorted(by_col[c])] for c in columns]
-    model = StringIndexerModel.from_arrays_of_labels(
-        labels, inputCols=list(columns), outputCols=[c + suffix for c in columns],
-        handleInvalid="keep")
-    return model, table
+    stages = [StringIndexerModel.from_labels([v for _, v in sorted(by_col[c])], inputCol=c,
+                                             outputCol=c + suffix, handleInvalid="keep")
+              for c in columns]
+    return PipelineModel(stages=stages), table
+
+
+def max_label_count(indexer: PipelineModel) -> int:
+    """Largest number of learned values of any indexed column."""
+    return max((len(stage.labels) for stage in indexer.stages), default=0)
 
 
 def category_index_table(table: DataFrame) -> DataFrame:

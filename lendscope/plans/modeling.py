@@ -98,7 +98,7 @@ def prepare(spark: SparkSession, root: str) -> Prepared:
     path = scratch_path(spark, "features")
     out.write.parquet(path)
     rows = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
-    max_bins = max(32, max(len(lbl) for lbl in indexer.labelsArray) + 1)
+    max_bins = max(32, fx.max_label_count(indexer) + 1)
     prepared = Prepared(rows, cleaner, stages, stages_path, max_bins)
     _prepared[key] = prepared
     return prepared
@@ -167,6 +167,36 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return stages.transform(cleaned).select(*ROW_KEY, fx.features_as_array(), "label")
 
 
+def _features_sql(train_only: bool) -> str:
+    """SQL of the 30-slot vectors: exact lower medians over all cleaned rows, category
+    indexes by frequency (ties by value) over all rows or over train rows only, with
+    unseen values at the index after the last learned one."""
+    from lendscope.schema import NUMERIC_COLUMNS
+    med = ("(SELECT quantile_disc({c}, 0.5) FROM d "
+           "WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))::DOUBLE")
+    cols = [f"coalesce({c}::DOUBLE, {med.format(c=c)}) AS {c}" for c in NUMERIC_COLUMNS]
+    cols += [f"coalesce({c}, 'Unknown') AS {c}" for c in FEATURE_CATEGORY_COLUMNS]
+    bucket = ("CAST(concat('0x', substr(md5(concat('42:', CAST(id AS VARCHAR))), 1, 8)) AS BIGINT)"
+              " % 10000")
+    ctes = ["d AS (SELECT DISTINCT * FROM applications)",
+            f"cl AS (SELECT id, received_at, status, year, {', '.join(cols)}, "
+            f"CASE WHEN {bucket} < 7000 THEN 'train' ELSE 'test' END AS split FROM d)"]
+    source = "cl WHERE split = 'train'" if train_only else "cl"
+    joins, slots = [], ["year::DOUBLE"] + list(NUMERIC_COLUMNS)
+    for i, c in enumerate(FEATURE_CATEGORY_COLUMNS):
+        ctes.append(f"x{i} AS (SELECT value, (row_number() OVER (ORDER BY n DESC, value) - 1)::DOUBLE AS ix "
+                    f"FROM (SELECT {c} AS value, count(*) AS n FROM {source} GROUP BY 1))")
+        joins.append(f"LEFT JOIN x{i} ON cl.{c} = x{i}.value")
+        slots.append(f"coalesce(x{i}.ix, (SELECT count(*) FROM x{i})::DOUBLE)")
+    split = "split, " if train_only else ""
+    return ("WITH " + ",\n".join(ctes) + f"\nSELECT id, received_at, {split}[{', '.join(slots)}] AS features, "
+            "CASE status WHEN 0 THEN 0.0 WHEN 1 THEN 1.0 END AS label FROM cl " + " ".join(joins))
+
+
+ASSEMBLE_FEATURES_SQL = _features_sql(train_only=False)
+FIT_FEATURE_STAGES_SQL = _features_sql(train_only=True)
+
+
 def fit_feature_stages(spark: SparkSession, root: str) -> DataFrame:
     """Feature vectors per cleaned row, with indexes learned on train rows only."""
     p = prepare(spark, root)
@@ -316,7 +346,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "importance_features")
     (stages.transform(cleaned).where(fx.all_finite("features"))
      .select("label", fx.features_as_array()).write.parquet(path))
-    max_bins = max(32, max(len(lbl) for lbl in indexer.labelsArray) + 1)
+    max_bins = max(32, fx.max_label_count(indexer) + 1)
     stored = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
     forest = make_classifier("random_forest", max_bins).fit(stored)
     imp = forest.featureImportances.toArray().tolist()
