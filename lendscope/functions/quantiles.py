@@ -59,7 +59,8 @@ def _band_bounds(values: DataFrame, keys: list[str], value: str,
 
 
 def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
-                    targets: Sequence[tuple[str, float, RankFn]]) -> DataFrame:
+                    targets: Sequence[tuple[str, float, RankFn]],
+                    few_groups: bool = False) -> DataFrame:
     """Exact value at a 1-based rank per group, for several ranks at once.
 
     `df` holds the group columns `keys` and a numeric `value` column; nulls are
@@ -67,11 +68,15 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
     the band and rank_fn(n) gives the exact 1-based rank wanted for a group of n
     values, which must lie within a few ranks of p*n. Returns one row per group
     with at least one value: the keys, `n`, and one double column per target name.
+
+    With few_groups (the groups are, say, the stacked column names, so their number
+    is fixed by the schema), the per-group band bounds are broadcast to the scan;
+    otherwise adaptive execution decides from their measured size.
     """
     keys = list(keys)
     if not keys:
         # A constant group key keeps the band join an equi-join.
-        out = values_at_ranks(df.withColumn("_all", F.lit(0)), ["_all"], value, targets)
+        out = values_at_ranks(df.withColumn("_all", F.lit(0)), ["_all"], value, targets, True)
         return out.drop("_all")
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     bounds = _band_bounds(values, keys, "_v", [p for _, p, _ in targets])
@@ -85,7 +90,7 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
                            F.explode(spec).alias("_t")).select(
         *wk, "_n", "_t.name", "_t.rank", "_t.lo", "_t.hi")
     cond = [F.col(k).eqNullSafe(F.col(w)) for k, w in zip(keys, wk)]
-    joined = values.join(wanted, cond).select(*keys, "name", "rank", "lo", "hi", "_v")
+    joined = values.join(F.broadcast(wanted) if few_groups else wanted, cond).select(*keys, "name", "rank", "lo", "hi", "_v")
     band = (joined.where(F.col("_v") <= F.col("hi"))
             .select(*keys, "name", "rank",
                     F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_b"))
@@ -105,13 +110,14 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def exact_lower_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                          probs: dict[str, float]) -> DataFrame:
+                          probs: dict[str, float], few_groups: bool = False) -> DataFrame:
     """Per group, the observed value at rank ceil(p n) for each named p (exact)."""
-    return values_at_ranks(df, keys, value, [(nm, p, lower_rank(p)) for nm, p in probs.items()])
+    return values_at_ranks(df, keys, value, [(nm, p, lower_rank(p)) for nm, p in probs.items()],
+                           few_groups)
 
 
 def interpolated_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                           probs: dict[str, float]) -> DataFrame:
+                           probs: dict[str, float], few_groups: bool = False) -> DataFrame:
     """Per group, quantiles interpolated linearly at position (n - 1) p counted from 0.
 
     This is the usual "linear" definition (numpy's default, DuckDB's quantile_cont).
@@ -121,7 +127,7 @@ def interpolated_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         below = (lambda q: lambda n: (F.floor((n - 1) * F.lit(q)) + 1).cast("long"))(p)
         above = (lambda q: lambda n: F.least(n, F.floor((n - 1) * F.lit(q)) + 2).cast("long"))(p)
         targets += [(f"{nm}__lo", p, below), (f"{nm}__hi", p, above)]
-    exact = values_at_ranks(df, keys, value, targets)
+    exact = values_at_ranks(df, keys, value, targets, few_groups)
     out = [F.col(k) for k in keys] + [F.col("n")]
     for nm, p in probs.items():
         pos = (F.col("n") - 1) * F.lit(p)

@@ -72,7 +72,8 @@ def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = False,
         F.struct(F.lit(c).alias("column_name"), _not_nan(c).alias("value")) for c in columns]))
     long = df.select(stack.alias("_s")).select("_s.column_name", "_s.value")
     if exact:
-        stats = exact_lower_quantiles(long, ["column_name"], "value", {"median": 0.5})
+        stats = exact_lower_quantiles(long, ["column_name"], "value", {"median": 0.5},
+                                      few_groups=True)
     else:
         stats = approx_quantiles(long, ["column_name"], "value", {"median": 0.5}, relative_error)
     found = {r["column_name"]: r["median"] for r in stats.collect()}

@@ -10,6 +10,7 @@ no task ever holds all of a group's distinct scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import at_least_decimal, f_beta, safe_div, score_bin
 
-CURVE_BUCKETS = 1024
+CURVE_BUCKETS = 4096
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -146,11 +147,11 @@ def score_curve(rows: DataFrame, group: Sequence[str], label: str = "label",
     pts = rows.groupBy(*group, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) == 0).cast("long").alias("neg"))
-    span = pts.groupBy(*group).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    pos_in = (F.col("score") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
-    bucket = F.when(F.col("_hi") == F.col("_lo"), 0).otherwise(
-        F.least(F.lit(buckets - 1), F.floor(pos_in * buckets).cast("int")))
-    tagged = pts.join(span, group).select(*group, "score", "pos", "neg", bucket.alias("_b"))
+    # atan maps any real score monotonically into (-pi/2, pi/2), so fixed buckets keep
+    # score order without a per-group range (and without joining one back).
+    unit = F.atan(F.col("score")) / F.lit(math.pi) + F.lit(0.5)
+    bucket = F.least(F.lit(buckets - 1), F.greatest(F.lit(0), F.floor(unit * buckets).cast("int")))
+    tagged = pts.select(*group, "score", "pos", "neg", bucket.alias("_b"))
     totals = tagged.groupBy(*group, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     # These windows run over at most `buckets` rows per group.
     above = Window.partitionBy(*group).orderBy(F.col("_b").desc()).rowsBetween(

@@ -216,7 +216,7 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probability: float =
     approx = approx_quantiles(long, ["column_name"], "value", {"quantile": probability},
                               relative_error)
     exact = exact_lower_quantiles(long, ["column_name"], "value",
-                                  {"exact_lower_median": probability})
+                                  {"exact_lower_median": probability}, few_groups=True)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return (names.join(approx, "column_name", "left").join(exact.drop("n"), "column_name", "left")
             .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
