@@ -178,3 +178,59 @@ def income_median_by_region(spark: SparkSession, root: str) -> DataFrame:
     current = current_applications(spark, root, columns=["region", "status", "income"])
     return approx_quantiles(current, ["region", "status"], "income",
                             {"q25": 0.25, "q50": 0.5, "q75": 0.75}, 0.01)
+
+
+# ---- risk bands ------------------------------------------------------------------------
+
+# Credit-score bands as commonly published for consumer scores (lower bounds), and
+# loan-to-value bands (upper bounds, percent) used in mortgage pricing.
+CREDIT_SCORE_BANDS = [(300, "poor"), (580, "fair"), (670, "good"), (740, "very_good"),
+                      (800, "exceptional")]
+LTV_BANDS = [(80.0, "<=80"), (90.0, "80-90"), (95.0, "90-95")]
+
+
+def _credit_band(c):
+    band = F.lit(None).cast("string")
+    for lower, name in CREDIT_SCORE_BANDS:
+        band = F.when(c >= lower, F.lit(name)).otherwise(band)
+    return F.when(c.isNull(), "unknown").otherwise(F.coalesce(band, F.lit("below_300")))
+
+
+def _ltv_band(x):
+    band = F.lit(">95")
+    for upper, name in reversed(LTV_BANDS):
+        band = F.when(x <= upper, F.lit(name)).otherwise(band)
+    return F.when(x.isNull() | F.isnan(x), "unknown").otherwise(band)
+
+
+def denial_rate_by_risk_band(spark: SparkSession, root: str) -> DataFrame:
+    """Applications, denials and denial rate per credit-score band and loan-to-value band.
+
+    Reads the current version of each application; a missing score or ratio forms
+    an 'unknown' band rather than being dropped.
+    """
+    current = current_applications(spark, root, columns=["credit_score", "ltv", "status"])
+    return (current.groupBy(_credit_band(F.col("credit_score")).alias("credit_band"),
+                            _ltv_band(F.col("ltv")).alias("ltv_band"))
+            .agg(F.count(F.lit(1)).alias("applications"),
+                 F.count_if(F.col("status") == 1).cast("long").alias("denied"))
+            .withColumn("denial_rate", safe_div(F.col("denied"), F.col("applications"))))
+
+
+def _band_sql(column: str, bands, upper: bool) -> str:
+    if upper:
+        parts = " ".join(f"WHEN {column} <= {b!r} THEN '{n}'" for b, n in bands)
+        return (f"CASE WHEN {column} IS NULL OR isnan({column}) THEN 'unknown' {parts} "
+                f"ELSE '>95' END")
+    parts = " ".join(f"WHEN {column} >= {b} THEN '{n}'" for b, n in reversed(bands))
+    return f"CASE WHEN {column} IS NULL THEN 'unknown' {parts} ELSE 'below_300' END"
+
+
+DENIAL_RATE_BY_RISK_BAND_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT {_band_sql('credit_score', CREDIT_SCORE_BANDS, False)} AS credit_band,
+       {_band_sql('ltv', LTV_BANDS, True)} AS ltv_band,
+       count(*)::BIGINT AS applications, count(*) FILTER (WHERE status = 1)::BIGINT AS denied,
+       (count(*) FILTER (WHERE status = 1))::DOUBLE / count(*) AS denial_rate
+FROM cur GROUP BY 1, 2
+"""

@@ -256,3 +256,52 @@ SELECT em.model_version, em.month, count(*)::BIGINT AS rows, avg(score) AS mean_
 FROM em JOIN auc ON em.model_version = auc.model_version AND em.month = auc.month
 GROUP BY 1, 2
 """
+
+
+# ---- score drift ---------------------------------------------------------------------
+
+PSI_FLOOR = 1e-4
+
+
+def score_stability_index(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability index of each month's scores against the version's first month.
+
+    Scores are the latest non-null score per (application, version), in ten fixed
+    bins; PSI = sum over bins of (p - q) ln(p / q), with p the month's share, q the
+    first month's share, both floored at 1e-4 so empty bins stay finite. Values
+    above about 0.25 usually signal a shifted population.
+    """
+    rows = ev.evaluation_rows(_scores(spark, root), require_label=False).withColumn(
+        "month", utc_month("scored_at"))
+    hist = ev.score_histogram(rows, ["model_version", "month"])
+    first = hist.groupBy("model_version").agg(F.min("month").alias("month"))
+    base = hist.join(first, ["model_version", "month"]).select(
+        "model_version", "bin", F.col("share").alias("base_share"))
+    p = F.greatest(F.col("share"), F.lit(PSI_FLOOR))
+    q = F.greatest(F.col("base_share"), F.lit(PSI_FLOOR))
+    return (hist.join(base, ["model_version", "bin"])
+            .groupBy("model_version", "month")
+            .agg(F.sum("rows").alias("rows"), F.sum((p - q) * F.log(p / q)).alias("psi")))
+
+
+SCORE_STABILITY_INDEX_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL),
+e AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY application_id, model_version
+                                                 ORDER BY scored_at DESC, score_id DESC) = 1),
+b AS (SELECT model_version, date_trunc('month', scored_at)::DATE AS month, ({_BIN})::INT AS bin FROM e),
+g AS (SELECT model_version, month, unnest(range(1, 11))::INT AS bin
+      FROM (SELECT DISTINCT model_version, month FROM b)),
+c AS (SELECT model_version, month, bin, count(*) AS rows FROM b GROUP BY 1, 2, 3),
+h AS (SELECT g.model_version, g.month, g.bin, coalesce(c.rows, 0) AS rows,
+             coalesce(c.rows, 0)::DOUBLE
+               / sum(coalesce(c.rows, 0)) OVER (PARTITION BY g.model_version, g.month) AS share
+      FROM g LEFT JOIN c USING (model_version, month, bin)),
+base AS (SELECT h.model_version, bin, share AS base_share FROM h
+         JOIN (SELECT model_version, min(month) AS month FROM h GROUP BY 1) m
+           ON h.model_version = m.model_version AND h.month = m.month)
+SELECT h.model_version, month, sum(rows)::BIGINT AS rows,
+       sum((greatest(share, {PSI_FLOOR!r}) - greatest(base_share, {PSI_FLOOR!r}))
+           * ln(greatest(share, {PSI_FLOOR!r}) / greatest(base_share, {PSI_FLOOR!r}))) AS psi
+FROM h JOIN base ON h.model_version = base.model_version AND h.bin = base.bin
+GROUP BY 1, 2
+"""
