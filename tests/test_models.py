@@ -84,3 +84,16 @@ def test_search_leaderboard_and_report(spark, small):
     decisions = modeling.score_new_applications(spark, small).collect()
     again = modeling.score_new_applications(spark, small).collect()
     assert sorted(map(str, decisions)) == sorted(map(str, again))
+
+
+def test_holdout_job_laws(spark, medium, prepared):
+    test = prepared.rows.where("split = 'test'")
+    n = test.count()
+    denied = test.where("label = 1.0").count()
+    majority = max(denied, n - denied) / n
+    rows = {r.family: r for r in modeling.holdout_classifier_job(spark, medium).collect()}
+    assert set(rows) == {"logistic_regression", "naive_bayes", "linear_svm", "random_forest"}
+    for r in rows.values():
+        assert r.test_rows == n
+        assert r.accuracy >= majority - 0.01
+        assert all(0.0 <= v <= 1.0 for v in (r.accuracy, r.precision_0, r.recall_0, r.weighted_f1))
