@@ -54,3 +54,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def unique_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python on executors (grouped-map state functions) need the
+    package there. A cluster usually ships it with --py-files; this does the same
+    at runtime by zipping the package next to the driver and adding it.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="lendscope-pkg-"), "lendscope.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    _shipped.add(sc.applicationId)
