@@ -156,6 +156,7 @@ def clean_applications(raw: DataFrame, exact: bool = False,
                        category_cols: Sequence[str] = CATEGORY_COLUMNS,
                        numeric_cols: Sequence[str] = NUMERIC_COLUMNS,
                        key: Sequence[str] | None = APPLICATION_ROW_KEY,
+                       relative_error: float = 1e-4,
                        ) -> tuple[DataFrame, ApplicationCleanerModel]:
     """Deduplicate raw applications and clean them with medians learned from the result.
 
@@ -164,5 +165,5 @@ def clean_applications(raw: DataFrame, exact: bool = False,
     """
     distinct = drop_duplicates(raw, key)
     model = ApplicationCleaner(categoryCols=list(category_cols), numericCols=list(numeric_cols),
-                               exact=exact).fit(distinct)
+                               exact=exact, relativeError=relative_error).fit(distinct)
     return model.transform(distinct), model

@@ -40,7 +40,7 @@ def clean_and_export(spark: SparkSession, root: str, csv_path: str, table_name:
     columns with no value at all stay null and are reported.
     """
     raw = read_applications(spark, root)
-    cleaned, model = clean_applications(raw, exact=False)
+    cleaned, model = clean_applications(raw, exact=False, relative_error=relative_error)
     missing = model.all_null_columns()
     if missing:
         log.warning("columns left all-null after cleaning: %s", ", ".join(missing))
@@ -60,17 +60,6 @@ def clean_export_applications(spark: SparkSession, root: str) -> DataFrame:
     return result.table
 
 
-def cleaned_applications(spark: SparkSession, root: str, exact: bool = True,
-                         numeric_cols=None, category_cols=None) -> DataFrame:
-    """Deduplicated, filled and imputed applications (exact lower medians by default)."""
-    from lendscope.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS
-    cleaned, _ = clean_applications(
-        read_applications(spark, root), exact=exact,
-        numeric_cols=NUMERIC_COLUMNS if numeric_cols is None else numeric_cols,
-        category_cols=CATEGORY_COLUMNS if category_cols is None else category_cols)
-    return cleaned
-
-
 def denial_rate_by_region_purpose(spark: SparkSession, root: str) -> DataFrame:
     """Denial rate and mean cleaned income per (region, loan_purpose) after cleaning.
 
