@@ -161,9 +161,10 @@ def clean_applications(raw: DataFrame, exact: bool = False,
     """Deduplicate raw applications and clean them with medians learned from the result.
 
     Returns the cleaned rows (lazy) and the fitted model. Fitting runs one job that
-    returns only the medians (one number per column) to the driver.
+    returns only the medians (one number per column) to the driver. Pass key=None
+    for rows that are already distinct.
     """
-    distinct = drop_duplicates(raw, key)
+    distinct = drop_duplicates(raw, key) if key is not None else raw
     model = ApplicationCleaner(categoryCols=list(category_cols), numericCols=list(numeric_cols),
                                exact=exact, relativeError=relative_error).fit(distinct)
     return model.transform(distinct), model

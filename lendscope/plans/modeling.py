@@ -27,7 +27,7 @@ from lendscope.operators import features as fx
 from lendscope.operators.clean import (APPLICATION_ROW_KEY, ApplicationCleanerModel,
                                        clean_applications, drop_duplicates, fill_categories)
 from lendscope.operators.models import FAMILIES, family_of, make_classifier, score_batch, score_rows
-from lendscope.schema import FEATURE_CATEGORY_COLUMNS
+from lendscope.schema import APPLICATIONS_SCHEMA, FEATURE_CATEGORY_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources import csv_lines
 from lendscope.sources.sinks import append_table, create_table
@@ -75,8 +75,16 @@ def _key(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def cleaned_rows(spark: SparkSession, root: str) -> tuple[DataFrame, ApplicationCleanerModel]:
-    """Deduplicated applications with categories filled and exact lower medians imputed."""
-    return clean_applications(read_applications(spark, root), exact=True)
+    """Deduplicated applications with categories filled and exact lower medians imputed.
+
+    The distinct rows are written once to the work folder and read back: medians,
+    category counts and the feature table all read them, and the stored copy saves
+    repeating the deduplicating shuffle for each (and cuts the lineage).
+    """
+    path = scratch_path(spark, "distinct_applications")
+    drop_duplicates(read_applications(spark, root), APPLICATION_ROW_KEY).write.parquet(path)
+    stored = spark.read.schema(APPLICATIONS_SCHEMA).parquet(path)
+    return clean_applications(stored, exact=True, key=None)
 
 
 def prepare(spark: SparkSession, root: str) -> Prepared:
