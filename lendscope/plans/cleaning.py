@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div
 from lendscope.operators.clean import clean_applications
+from lendscope.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources.sinks import create_table, overwrite_table, write_csv
 from lendscope.sources.tables import read_applications
@@ -90,3 +91,41 @@ SELECT coalesce(region, 'Unknown') AS region,
 FROM d CROSS JOIN m
 GROUP BY 1, 2
 """
+
+
+# ---- single cleaning steps on the raw table ---------------------------------------------
+
+def drop_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """One copy of each fully identical application row (every column compared)."""
+    from lendscope.operators.clean import drop_duplicates as distinct_rows
+    return distinct_rows(read_applications(spark, root))
+
+
+DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM applications"
+
+
+def fill_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Raw applications with null in the 20 category columns replaced by 'Unknown'."""
+    from lendscope.operators.clean import fill_categories as fill
+    return fill(read_applications(spark, root), CATEGORY_COLUMNS)
+
+
+FILL_CATEGORIES_SQL = ("SELECT * REPLACE (" + ", ".join(
+    f"coalesce({c}, 'Unknown') AS {c}" for c in CATEGORY_COLUMNS) + ") FROM applications")
+
+
+def impute_median(spark: SparkSession, root: str) -> DataFrame:
+    """Raw applications with numeric nulls replaced by each column's exact lower median.
+
+    Medians are learned over the raw rows' non-null, non-NaN values in one
+    distributed job; the imputed columns become doubles and NaN stays NaN.
+    """
+    from lendscope.operators.clean import column_medians, impute
+    raw = read_applications(spark, root)
+    return impute(raw, column_medians(raw, NUMERIC_COLUMNS, exact=True))
+
+
+IMPUTE_MEDIAN_SQL = ("SELECT * REPLACE (" + ", ".join(
+    f"coalesce({c}::DOUBLE, (SELECT quantile_disc({c}, 0.5) FROM applications "
+    f"WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))::DOUBLE) AS {c}"
+    for c in NUMERIC_COLUMNS) + ") FROM applications")
