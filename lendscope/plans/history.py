@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div, utc_date, utc_month
 from lendscope.functions.quantiles import approx_quantiles
 from lendscope.operators import versions
-from lendscope.session import unique_table_name
-from lendscope.sources.sinks import overwrite_table
+from lendscope.session import scratch_path, unique_table_name
+from lendscope.sources.sinks import overwrite_table, publish_version
 from lendscope.sources.tables import read_applications, read_table
 
 LATE_SECONDS = 86_400
@@ -29,9 +32,12 @@ def current_applications(spark: SparkSession, root: str, count_versions: bool =
 
 
 def latest_application_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every application, written as a table and read back."""
+    """Current version of every application, published as the table that replaces the
+    previous current-version table of the same input folder, and read back."""
     current = current_applications(spark, root, count_versions=True)
-    return overwrite_table(current, unique_table_name("current_applications"))
+    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+    return publish_version(current, f"current_applications_{digest}",
+                           scratch_path(spark, "current_applications"))
 
 
 LATEST_APPLICATION_ROWS_SQL = """

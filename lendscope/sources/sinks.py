@@ -48,3 +48,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def publish_version(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a new version of a table to `path` and point the catalog name at it.
+
+    Readers of `name` see either the previous or the new version, never a half
+    written one, and no earlier files are deleted: the name is an external table
+    that is re-created over the new folder. An existing managed table of that name
+    is left alone and reported as an error.
+    """
+    spark = df.sparkSession
+    df.write.format(fmt).mode("errorifexists").save(path)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.table(name)

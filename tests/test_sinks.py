@@ -43,3 +43,19 @@ def test_clean_export_writes_three_outputs(spark, small):
     types = dict(result.table.dtypes)
     assert types["income"] == "double" and types["year"] == "int"
     assert result.table.where("gender IS NULL OR income IS NULL").count() == 0
+
+
+def test_publish_version_replaces_without_deleting(spark):
+    import os
+    from lendscope.sources.sinks import publish_version
+    name = unique_table_name("current")
+    first, second = scratch_path(spark, "v1"), scratch_path(spark, "v2")
+    publish_version(spark.createDataFrame([(1,)], "a int"), name, first)
+    table = publish_version(spark.createDataFrame([(2,), (3,)], "a int"), name, second)
+    assert sorted(r.a for r in table.collect()) == [2, 3]
+    assert sorted(r.a for r in spark.table(name).collect()) == [2, 3]
+    assert os.path.isdir(first)
+    managed = unique_table_name("managed")
+    create_table(spark.createDataFrame([(1,)], "a int"), managed)
+    with pytest.raises(ValueError):
+        publish_version(spark.createDataFrame([(1,)], "a int"), managed, scratch_path(spark, "v3"))
