@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lendscope.functions.expressions import safe_div, utc_date, utc_month
 from lendscope.functions.quantiles import approx_quantiles
 from lendscope.operators import versions
-from lendscope.session import scratch_path, unique_table_name
-from lendscope.sources.sinks import overwrite_table, publish_version
+from lendscope.session import scratch_path
+from lendscope.sources.sinks import publish_version
 from lendscope.sources.tables import read_applications, read_table
 
 LATE_SECONDS = 86_400
@@ -35,11 +35,15 @@ def latest_application_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every application, published as the table that replaces the
     previous current-version table of the same input folder, and read back."""
     current = current_applications(spark, root, count_versions=True)
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
-    return publish_version(current, f"current_applications_{digest}",
+    return publish_version(current, store_name("current_applications", root),
                            scratch_path(spark, "current_applications"))
 
 
+def store_name(kind: str, root: str) -> str:
+    """Catalog name of a published table derived from the input folder."""
+    return f"{kind}_{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]}"
+
+
 LATEST_APPLICATION_ROWS_SQL = """
 SELECT a.*, v.versions::BIGINT AS versions
 FROM (SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1) a
@@ -59,10 +63,10 @@ def apply_status_updates(spark: SparkSession, root: str) -> DataFrame:
     current = current_applications(spark, root)
     updates = read_table(spark, root, "status_updates")
     relabelled = versions.relabel(current, updates, "id")
-    stored = overwrite_table(
+    stored = publish_version(
         relabelled.drop("status").withColumnRenamed("final_status", "status")
         .select(*current.columns, "original_status", "update_id", "changed"),
-        unique_table_name("relabelled_applications"))
+        store_name("relabelled_applications", root), scratch_path(spark, "relabelled"))
     return stored.select("id", "original_status", F.col("status").alias("final_status"),
                          "update_id", "changed")
 
