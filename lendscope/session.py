@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC for calendar arithmetic, adaptive execution
-# for partition coalescing and skewed joins, and the Spark UI off for batch runs.
+# for partition coalescing and skewed joins, RocksDB for streaming state (kept off
+# the JVM heap, so per-id state can outgrow memory), and the Spark UI off.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
