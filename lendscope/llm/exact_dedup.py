@@ -97,7 +97,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     identities = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("listings"))
                         .join(text_identities(docs, block_bytes), "key"), "identities")
     first = F.max(F.struct(F.col("key.id").alias("id"), F.col("key.hash").alias("hash")))
-    groups = identities.groupBy("rounds", "name").agg(first.alias("first"), F.sum("listings").alias("group_size"))
+    # Stored, so that the join below is free to split the rows of a very large group.
+    groups = stored(identities.groupBy("rounds", "name").agg(first.alias("first"), F.sum("listings").alias("group_size")), "groups")
     decided = identities.join(groups, ["rounds", "name"]).select("key", "first", "group_size")
     return (rows.join(decided, "key")
             .select("doc_id", "key", F.col("first.id").alias("keep_id"), "group_size",
