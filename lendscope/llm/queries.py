@@ -23,8 +23,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    mixed = source_mixing.mix_sources(docs, word_count("text"))
+    sizes = read_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("words"))
+    mixed = source_mixing.mix_sources(sizes, F.col("words"))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
