@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div
 from lendscope.operators.clean import clean_applications
+from lendscope.plans.history import store_name
 from lendscope.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS
-from lendscope.session import scratch_path, unique_table_name
+from lendscope.session import unique_table_name, work_dir
 from lendscope.sources.sinks import create_table, overwrite_table, write_csv
 from lendscope.sources.tables import read_applications
 
@@ -54,10 +55,14 @@ def clean_and_export(spark: SparkSession, root: str, csv_path: str, table_name:
 
 
 def clean_export_applications(spark: SparkSession, root: str) -> DataFrame:
-    """The load-clean-export job with fresh output names; returns the stored table."""
-    result = clean_and_export(spark, root, scratch_path(spark, "cleaned_csv"),
-                              unique_table_name("cleaned_applications"),
-                              unique_table_name("cleaned_applications_latest"))
+    """The load-clean-export job; returns the stored table.
+
+    The CSV folder and the replaced table have fixed names per input folder, so each run
+    replaces the one before. The new table gets a name of its own.
+    """
+    csv_path = f"{work_dir(spark)}/{store_name('cleaned_csv', root)}"
+    result = clean_and_export(spark, root, csv_path, unique_table_name("cleaned_applications"),
+                              store_name("cleaned_applications_latest", root))
     return result.table
 
 

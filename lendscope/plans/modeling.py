@@ -31,7 +31,7 @@ from lendscope.schema import APPLICATIONS_SCHEMA, FEATURE_CATEGORY_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources import csv_lines
 from lendscope.sources.sinks import append_table, create_table
-from lendscope.sources.tables import read_applications
+from lendscope.sources.tables import read_applications, table_state
 
 ROW_KEY = ["id", "received_at"]
 CV_FOLDS = 3
@@ -65,13 +65,13 @@ class Search:
     candidate: int
 
 
-_prepared: dict[tuple[str, str], Prepared] = {}
-_searches: dict[tuple[str, str], Search] = {}
-_family_models: dict[tuple[str, str, str], tuple[object, str]] = {}
+_prepared: dict[tuple[str, ...], Prepared] = {}
+_searches: dict[tuple[str, ...], Search] = {}
+_family_models: dict[tuple[str, ...], tuple[object, str]] = {}
 
 
-def _key(spark: SparkSession, root: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(root)
+def _key(spark: SparkSession, root: str) -> tuple[str, ...]:
+    return spark.sparkContext.applicationId, os.path.abspath(root), table_state(spark, root, "applications")
 
 
 def cleaned_rows(spark: SparkSession, root: str) -> tuple[DataFrame, ApplicationCleanerModel]:

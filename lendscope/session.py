@@ -42,6 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     made and registered, so that `DataFrame.checkpoint()` works.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not path:
         path = tempfile.mkdtemp(prefix="lendscope-")
         spark.conf.set("spark.checkpoint.dir", path)

@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: CSV settings under which every value reads back as it was: spaces stay, an empty string
+#: differs from null, quotes are doubled, and timestamps keep their microseconds.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+               "nullValue": r"\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def write_csv(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Write CSV files with a header, replacing earlier output at `path`.
+    r"""Write CSV files with a header, replacing earlier output at `path`.
 
-    Reading back needs a schema: CSV keeps no types, and an empty string reads back
-    as null.
+    CSV keeps no types, so reading back takes a schema; with it, every value is as
+    before. Null is written as \N, so a text of just these two characters becomes null.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
-    reader = df.sparkSession.read.option("header", True)
-    return reader.schema(schema or df.schema).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return read_csv(df.sparkSession, path, schema or df.schema)
 
 
 def create_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
@@ -45,7 +49,7 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header: with the declared schema when given, else inferring types."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -55,7 +59,7 @@ def publish_version(df: DataFrame, name: str, path: str, fmt: str = "parquet") -
 
     Readers of `name` see either the previous or the new version, never a half
     written one, and no earlier files are deleted: the name is an external table
-    that is re-created over the new folder. An existing managed table of that name
+    whose location moves to the new folder. An existing managed table of that name
     is left alone and reported as an error.
     """
     spark = df.sparkSession
@@ -63,6 +67,8 @@ def publish_version(df: DataFrame, name: str, path: str, fmt: str = "parquet") -
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)

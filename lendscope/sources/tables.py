@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.schema import TABLE_SCHEMAS
 
@@ -26,5 +27,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, *names: str) -> str:
+    """A digest of the tables' files (names, sizes, modification times) that changes with any of them.
+
+    Jobs that keep a result for later calls make it part of the key.
+    """
+    digests = []
+    for name in names:
+        files = spark.read.parquet(table_path(root, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        digest = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+        digests.append(str(files.agg(F.count(F.lit(1)), digest).first()))
+    return " ".join(digests)
+
+
 def read_applications(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "applications")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from lendscope.plans import cleaning
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources.sinks import create_table, overwrite_table, read_csv, write_csv
+from lendscope.sources.tables import read_applications
 
 
 def test_csv_round_trip_twice_in_one_session(spark):
@@ -17,12 +20,26 @@ def test_csv_round_trip_twice_in_one_session(spark):
     for _ in range(2):
         back = write_csv(df, path)
         rows = sorted(back.collect(), key=lambda r: r.id)
-        assert [(r.id, r.x) for r in rows] == [(1, 1.5), (2, None), (3, 2.0)]
-        assert rows[1].s is None  # an empty string reads back from CSV as null
+        assert [tuple(r) for r in rows] == [(1, "a", 1.5), (2, "", None), (3, None, 2.0)]
     inferred = read_csv(spark, path)
     assert dict(inferred.dtypes)["id"] == "int"
 
 
+def test_csv_keeps_every_value(spark):
+    # Made-up values that CSV settings tend to change.
+    rows = [(1, " both ends ", dt.datetime(2019, 5, 1, 2, 3, 4, 123456)), (2, "", None), (3, None, None),
+            (4, 'say "hi", twice', None), (5, "two\nlines", None), (6, "\\", None), (7, "É\t", None), (8, '"', None)]
+    df = spark.createDataFrame(rows, "id int, s string, t timestamp")
+    back = write_csv(df, scratch_path(spark, "csv"))
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_exported_applications_read_back_unchanged(spark, small):
+    apps = read_applications(spark, small)
+    back = write_csv(apps, scratch_path(spark, "csv"))
+    assert back.exceptAll(apps).count() == 0 and apps.exceptAll(back).count() == 0
+
+
 def test_create_fails_if_table_exists_and_overwrite_replaces(spark):
     name = unique_table_name("t")
     df = spark.createDataFrame([(1,)], "a int")
