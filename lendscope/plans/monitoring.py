@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import utc_month
 from lendscope.operators import evaluation as ev
-from lendscope.sources.tables import read_table
+from lendscope.operators.versions import latest_rows
+from lendscope.sources.tables import read_applications, read_table
 
 VERSION = ["model_version"]
 
@@ -305,3 +306,78 @@ SELECT h.model_version, month, sum(rows)::BIGINT AS rows,
 FROM h JOIN base ON h.model_version = base.model_version AND h.bin = base.bin
 GROUP BY 1, 2
 """
+
+
+# ---- where models err -------------------------------------------------------------
+
+def _applied_scores(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Evaluation rows with columns of their application's current version, null where it is absent."""
+    apps = latest_rows(read_applications(spark, root).select("id", "received_at", *columns), "id", ["received_at"],
+                       count_versions=False)
+    rows = ev.with_prediction(ev.evaluation_rows(_scores(spark, root)))
+    return rows.join(apps.select(F.col("id").alias("application_id"), *columns), "application_id", "left")
+
+
+def branch_score_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted against observed denials per branch and model version.
+
+    A positive gap marks a branch where the model predicts too many denials. Scores
+    without a known branch form one row per version.
+    """
+    branches = read_table(spark, root, "branches").select("branch_id", "branch_name")
+    # Summed per id first: the join then has one row per branch, however large the branch.
+    sums = _applied_scores(spark, root, ["branch_id"]).groupBy("model_version", "branch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"), F.sum("label").alias("d"))
+    known = sums.withColumnRenamed("branch_id", "applied_at_branch").join(
+        branches, F.col("applied_at_branch") == F.col("branch_id"), "left")
+    rows, mean, rate = F.sum("n"), F.sum("s") / F.sum("n"), F.sum("d") / F.sum("n")
+    return known.groupBy("branch_id", "branch_name", "model_version").agg(
+        rows.alias("rows"), mean.alias("mean_score"), rate.alias("denial_rate"), (mean - rate).alias("gap"))
+
+
+BRANCH_SCORE_GAP_SQL = """
+WITH scored AS (SELECT * FROM model_scores WHERE score IS NOT NULL AND actual_status IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY application_id, model_version
+                                           ORDER BY scored_at DESC, score_id DESC) = 1),
+app AS (SELECT id, branch_id FROM applications
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)
+SELECT b.branch_id, b.branch_name, s.model_version, count(*)::BIGINT AS rows, avg(s.score) AS mean_score,
+       avg(s.actual_status) AS denial_rate, avg(s.score) - avg(s.actual_status) AS gap
+FROM scored s LEFT JOIN app a ON a.id = s.application_id LEFT JOIN branches b ON b.branch_id = a.branch_id
+GROUP BY ALL
+"""
+
+FAIRNESS_ATTRIBUTES = ["gender", "age", "senior_age"]
+
+
+def group_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Observed, predicted and wrong denials per gender and age group, to check models for fairness.
+
+    Group values are compared without outer spaces and case; missing and empty ones are
+    one group, null.
+    """
+    tidy = lambda c: F.nullif(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")), F.lit(""))
+    groups = F.array(*[F.struct(F.lit(c).alias("attribute"), tidy(F.col(c)).alias("group_value")) for c in FAIRNESS_ATTRIBUTES])
+    rows = _applied_scores(spark, root, FAIRNESS_ATTRIBUTES).select("model_version", "label", "predicted", F.inline(groups))
+    share = lambda of, among: F.try_divide(F.sum((of & among).cast("int")), F.sum(among.cast("int")))
+    denied, predicted, every = F.col("label") == 1, F.col("predicted") == 1, F.lit(True)
+    return rows.groupBy("model_version", "attribute", "group_value").agg(
+        F.count(F.lit(1)).alias("rows"), share(denied, every).alias("denial_rate"), share(predicted, every).alias("predicted_rate"),
+        share(predicted, ~denied).alias("wrong_denial_rate"), share(~predicted, denied).alias("missed_denial_rate"))
+
+
+GROUP_ERROR_RATES_SQL = """
+WITH scored AS (SELECT *, (score >= 0.5)::INT AS predicted FROM model_scores WHERE score IS NOT NULL AND actual_status IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY application_id, model_version
+                                           ORDER BY scored_at DESC, score_id DESC) = 1),
+app AS (SELECT id, gender, age, senior_age FROM applications
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1),
+both_ AS (SELECT * FROM scored s LEFT JOIN app a ON a.id = s.application_id),
+long AS (SELECT *, 'gender' AS attribute, gender AS v FROM both_ UNION ALL SELECT *, 'age', age FROM both_
+         UNION ALL SELECT *, 'senior_age', senior_age FROM both_)
+SELECT model_version, attribute, nullif(lower(trim(v)), '') AS group_value, count(*)::BIGINT AS rows,
+       avg(actual_status) AS denial_rate, avg(predicted) AS predicted_rate,
+       avg(predicted) FILTER (WHERE actual_status = 0) AS wrong_denial_rate,
+       avg(1 - predicted) FILTER (WHERE actual_status = 1) AS missed_denial_rate
+FROM long GROUP BY ALL
+"""

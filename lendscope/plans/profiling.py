@@ -9,7 +9,7 @@ from lendscope.operators import profile
 from lendscope.operators.clean import APPLICATION_ROW_KEY, clean_applications, drop_duplicates
 from lendscope.schema import (APPLICATIONS_SCHEMA, CATEGORY_COLUMNS, NUMERIC_COLUMNS,
                               PROFILE_NUMERIC_COLUMNS)
-from lendscope.sources.tables import read_applications
+from lendscope.sources.tables import read_applications, read_as_stored
 
 STRING_COLUMNS = [f.name for f in APPLICATIONS_SCHEMA.fields if f.dataType.simpleString() == "string"]
 ALL_COLUMNS = [f.name for f in APPLICATIONS_SCHEMA.fields]
@@ -25,7 +25,7 @@ SELECT_COLUMNS_SQL = "SELECT id, status, loan_amount, co_applicant_credit_type F
 
 
 def select_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return profile.select_by_type(read_applications(spark, root), "string")
+    return profile.select_by_type(read_as_stored(spark, root, "applications"), "string")
 
 
 SELECT_BY_TYPE_SQL = """
@@ -47,7 +47,7 @@ ORDER BY id, received_at LIMIT 5
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
-    return profile.table_shape(read_applications(spark, root))
+    return profile.table_shape(read_as_stored(spark, root, "applications"))
 
 
 TABLE_SHAPE_SQL = """

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendscope.schema import TABLE_SCHEMAS
 
@@ -27,6 +28,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table with the columns its files have, known ones in their declared type."""
+    path = table_path(root, name)
+    declared = {f.name: f for f in TABLE_SCHEMAS.get(name, T.StructType())}
+    columns = [declared.get(f.name, f) for f in spark.read.parquet(path).schema]
+    return spark.read.schema(T.StructType(columns)).parquet(path)
+
+
 def table_state(spark: SparkSession, root: str, *names: str) -> str:
     """A digest of the tables' files (names, sizes, modification times) that changes with any of them.
 
