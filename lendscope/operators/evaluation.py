@@ -23,10 +23,9 @@ CURVE_BUCKETS = 4096
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
-    """The row with the greatest `order` tuple per key, as one hash aggregate.
+    """The row with the greatest `order` tuple per key, in one aggregate.
 
-    `max(struct(order..., columns...))` picks the latest row without sorting groups,
-    and partial aggregation collapses each key before the shuffle, so a key holding
+    `max(struct(order..., columns...))` picks the latest row, and partial aggregation collapses each key before the shuffle, so a key holding
     a large share of the rows costs no more than any other.
     """
     rest = [c for c in columns if c not in key and c not in order]
