@@ -14,7 +14,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.quantiles import approx_quantiles, exact_lower_quantiles
@@ -80,6 +80,34 @@ def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = False,
     return {c: found.get(c) for c in columns}
 
 
+def unify_spellings(df: DataFrame, columns: Sequence[str], path: str, value: str = FILL_VALUE) -> DataFrame:
+    """One spelling for values that differ only by case or outer white space.
+
+    Each such family of values takes its most frequent trimmed spelling, ties going to the
+    smallest by code point. Null, empty and all-space values become `value`. The table of
+    replaced spellings is stored at `path`, so that Spark joins it by its measured size.
+    """
+    trimmed = {c: _trimmed(F.col(c).cast("string")) for c in columns}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), t.alias("spelling")) for c, t in trimmed.items()])
+    counts = (df.select(F.inline(cells)).where(F.col("spelling") != "")
+              .groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("rows")))
+    # The window runs over distinct spellings, not over input rows.
+    family = Window.partitionBy("column_name", F.lower("spelling")).orderBy(F.col("rows").desc(), "spelling")
+    (counts.withColumn("chosen", F.first("spelling").over(family)).where(F.col("chosen") != F.col("spelling"))
+     .select("column_name", "spelling", "chosen").write.parquet(path))
+    replaced = df.sparkSession.read.parquet(path)
+    out = df.withColumns(trimmed)
+    for c in columns:
+        part = replaced.where(F.col("column_name") == c).select(F.col("spelling").alias(c), F.col("chosen").alias("_chosen"))
+        text = F.coalesce(F.col("_chosen"), F.when(F.col(c) != "", F.col(c)), F.lit(value))
+        out = out.join(part, c, "left").withColumn(c, text).drop("_chosen")
+    return out.select(*df.columns)
+
+
+def _trimmed(c: Column) -> Column:
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 class _CleanerParams(Params):
     categoryCols = Param(Params._dummy(), "categoryCols", "columns whose nulls become fillValue",
                          typeConverter=TypeConverters.toListString)
@@ -91,13 +119,16 @@ class _CleanerParams(Params):
                   typeConverter=TypeConverters.toBoolean)
     relativeError = Param(Params._dummy(), "relativeError", "rank error of the median sketch",
                           typeConverter=TypeConverters.toFloat)
+    nanMissing = Param(Params._dummy(), "nanMissing", "also replace NaN by the median",
+                       typeConverter=TypeConverters.toBoolean)
     fillBlanks = Param(Params._dummy(), "fillBlanks", "also fill empty category strings",
                        typeConverter=TypeConverters.toBoolean)
 
     def __init__(self) -> None:
         super().__init__()
         self._setDefault(categoryCols=list(CATEGORY_COLUMNS), numericCols=list(NUMERIC_COLUMNS),
-                         fillValue=FILL_VALUE, exact=False, relativeError=1e-4, fillBlanks=False)
+                         fillValue=FILL_VALUE, exact=False, relativeError=1e-4, fillBlanks=False,
+                         nanMissing=False)
 
 
 class ApplicationCleaner(Estimator, _CleanerParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -105,7 +136,7 @@ class ApplicationCleaner(Estimator, _CleanerParams, DefaultParamsReadable, Defau
 
     @keyword_only
     def __init__(self, *, categoryCols=None, numericCols=None, fillValue=None, exact=None,
-                 relativeError=None, fillBlanks=None) -> None:
+                 relativeError=None, fillBlanks=None, nanMissing=None) -> None:
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
@@ -114,13 +145,13 @@ class ApplicationCleaner(Estimator, _CleanerParams, DefaultParamsReadable, Defau
                                  exact=self.getOrDefault(self.exact),
                                  relative_error=self.getOrDefault(self.relativeError))
         model = ApplicationCleanerModel(medians=medians)
-        for p in ("categoryCols", "numericCols", "fillValue", "fillBlanks"):
+        for p in ("categoryCols", "numericCols", "fillValue", "fillBlanks", "nanMissing"):
             model._set(**{p: self.getOrDefault(getattr(self, p))})
         return model
 
 
 class ApplicationCleanerModel(Model, _CleanerParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Applies learned medians: numeric columns become doubles, NaN stays NaN."""
+    """Applies learned medians: numeric columns become doubles, NaN stays NaN unless nanMissing is set."""
 
     mediansJson = Param(Params._dummy(), "mediansJson", "learned medians as JSON",
                         typeConverter=TypeConverters.toString)
@@ -142,13 +173,14 @@ class ApplicationCleanerModel(Model, _CleanerParams, DefaultParamsReadable, Defa
         filled = fill_categories(dataset, self.getOrDefault(self.categoryCols),
                                  self.getOrDefault(self.fillValue),
                                  self.getOrDefault(self.fillBlanks))
-        return impute(filled, self.medians)
+        return impute(filled, self.medians, self.getOrDefault(self.nanMissing))
 
 
-def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
-    """Replace null with the given median; every imputed column becomes a double."""
+def impute(df: DataFrame, medians: dict[str, float | None], nan_missing: bool = False) -> DataFrame:
+    """Replace null (with nan_missing, NaN too) by the given median; imputed columns become doubles."""
     return df.withColumns({
-        c: F.coalesce(F.col(c).cast("double"), F.lit(m).cast("double")) for c, m in medians.items()
+        c: F.coalesce(_not_nan(c) if nan_missing else F.col(c).cast("double"), F.lit(m).cast("double"))
+        for c, m in medians.items()
     })
 
 

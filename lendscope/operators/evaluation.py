@@ -120,17 +120,54 @@ def threshold_flags(rows: DataFrame, score: str = "score", steps: int = 10,
     return rows.select(*keep, score, *flags)
 
 
-def threshold_sweep(rows: DataFrame, group: Sequence[str], label: str = "label",
-                    score: str = "score", steps: int = 10) -> DataFrame:
-    """Label-1 metrics at cut-offs 1/steps .. (steps-1)/steps, in one aggregate."""
+def sweep_counts(rows: DataFrame, group: Sequence[str], label: str = "label",
+                 score: str = "score", steps: int = 10) -> DataFrame:
+    """tp, fp, fn and tn at cut-offs 1/steps .. (steps-1)/steps, in one aggregate."""
     aggs = []
     for k in range(1, steps):
         pred = at_least_decimal(F.col(score), k, steps).cast("int")
         aggs.append(F.struct(F.lit(k / steps).alias("threshold"),
                              *_cell_counts(F.col(label), pred)).alias(f"t{k}"))
-    swept = rows.groupBy(*group).agg(*aggs).select(
+    return rows.groupBy(*group).agg(*aggs).select(
         *group, F.inline(F.array(*[F.col(f"t{k}") for k in range(1, steps)])))
-    return class_metrics(swept, [*group, "threshold"]).drop("tn")
+
+
+def threshold_sweep(rows: DataFrame, group: Sequence[str], label: str = "label",
+                    score: str = "score", steps: int = 10) -> DataFrame:
+    """Label-1 metrics at each of `sweep_counts`' cut-offs."""
+    return class_metrics(sweep_counts(rows, group, label, score, steps), [*group, "threshold"]).drop("tn")
+
+
+def model_report(rows: DataFrame, sweep: bool = True) -> DataFrame:
+    """Confusion counts, ROC curve and threshold sweep of one model's scored rows.
+
+    `rows` hold label, predicted and score. Every output row counts all of them; a NaN
+    score stays below every cut-off. Leave out the sweep for scores that aren't probabilities.
+    """
+    rows = rows.select(F.lit(0).alias("_all"), "label", "predicted", "score")
+    cells = ["tp", "fp", "fn", "tn"]
+    whole = confusion_counts(rows, ["_all"])
+    curve = score_curve(rows.where(~F.isnan("score")), ["_all"]).select("_all", "score", "tp", "fp")
+    totals = whole.select("_all", (F.col("tp") + F.col("fn")).alias("_p"), (F.col("fp") + F.col("tn")).alias("_n"))
+    parts = [whole.select(F.lit("confusion").alias("part"), F.lit(None).cast("double").alias("cutoff"), *cells),
+             curve.join(totals, "_all").select(F.lit("roc"), "score", "tp", "fp", F.col("_p") - F.col("tp"),
+                                               F.col("_n") - F.col("fp"))]
+    if sweep:
+        reached = rows.withColumn("score", F.nanvl("score", F.lit(float("-inf"))))
+        parts.append(sweep_counts(reached, ["_all"]).select(F.lit("sweep"), "threshold", *cells))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.union(part)
+    fpr = safe_div(F.col("fp"), F.col("fp") + F.col("tn")).alias("fpr")
+    return class_metrics(counts, ["part", "cutoff"]).select(
+        "part", "cutoff", *cells, "precision", "recall", fpr, "f0_5", "f1", "f2")
+
+
+def holdout_quality(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows, accuracy, weighted F1 and ROC area per group of scored rows (label, predicted, score)."""
+    areas = curve_areas(score_curve(rows, group), group).select(*group, "roc_auc")
+    return (holdout_metrics(confusion_counts(rows, group), group).join(areas, list(group))
+            .select(*group, F.col("rows").alias("test_rows"), "accuracy", "weighted_f1", "roc_auc"))
 
 
 def score_curve(rows: DataFrame, group: Sequence[str], label: str = "label",

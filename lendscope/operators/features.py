@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,6 +130,15 @@ def features_as_array(column: str = "features") -> Column:
     return vector_to_array(F.col(column)).alias(column)
 
 
+def as_features(column: str, like: DataFrame) -> Column:
+    """Stored arrays as the vector column `features`, with the slot types of `like`'s features.
+
+    Storage keeps no slot types. With them, forests split category slots by sets of values
+    rather than by the order of their indexes.
+    """
+    return array_to_vector(F.col(column)).alias("features", metadata=like.schema["features"].metadata)
+
+
 def all_finite(features: str = "features") -> Column:
     """True when no slot of the feature vector is NaN (such rows cannot train a model)."""
     return F.forall(vector_to_array(F.col(features)), lambda x: ~F.isnan(x))

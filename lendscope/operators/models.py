@@ -1,6 +1,6 @@
 """The four classifier families and a uniform scoring output.
 
-Every family is a stock `pyspark.ml` estimator. `score_rows` turns a fitted model's
+Every family is a `pyspark.ml` estimator. `score_rows` turns a fitted model's
 output into the same columns for all of them: prediction, p_denied (probability of
 label 1, null for the SVM) and a score (p_denied, or the SVM margin), with the
 prediction derived from those numbers so that it is consistent with them.
@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LinearSVCModel, LogisticRegression,
-                                       NaiveBayes, NaiveBayesModel, RandomForestClassifier)
+                                       RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.operators.gaussian_bayes import GaussianBayes, GaussianBayesModel
+
 FOREST_SEED = 42
 FAMILIES = ["logistic_regression", "naive_bayes", "linear_svm", "random_forest"]
 
@@ -25,7 +27,7 @@ def make_classifier(family: str, max_bins: int = 32, **params):
     if family == "logistic_regression":
         clf = LogisticRegression(maxIter=10, family="multinomial", regParam=0.0, **common)
     elif family == "naive_bayes":
-        clf = NaiveBayes(modelType="gaussian", **common)
+        clf = GaussianBayes(**common)
     elif family == "linear_svm":
         clf = LinearSVC(**common)
     elif family == "random_forest":
@@ -39,7 +41,7 @@ def make_classifier(family: str, max_bins: int = 32, **params):
 
 def family_of(model: Model) -> str:
     name = type(model).__name__
-    return {"LogisticRegressionModel": "logistic_regression", "NaiveBayesModel": "naive_bayes",
+    return {"LogisticRegressionModel": "logistic_regression", "GaussianBayesModel": "naive_bayes",
             "LinearSVCModel": "linear_svm",
             "RandomForestClassificationModel": "random_forest"}[name]
 
@@ -64,7 +66,7 @@ def score_rows(model: Model, rows: DataFrame) -> DataFrame:
                           .alias("prediction"),
                           F.lit(None).cast("double").alias("p_denied"), margin.alias("score"))
     p1 = vector_to_array("probability")[1]
-    if isinstance(model, NaiveBayesModel):
+    if isinstance(model, GaussianBayesModel):
         pred = F.when((raw[1] > raw[0]) & ~F.isnan(raw[1]) & ~F.isnan(raw[0]), 1.0).otherwise(0.0)
     else:
         pred = F.when((p1 > 0.5) & ~F.isnan(p1), 1.0).otherwise(0.0)

@@ -89,18 +89,22 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
     Numeric statistics are doubles (NaN propagates into mean, stddev and max as in
     Spark's ordering, where NaN is the largest value); string columns get min_text
-    and max_text in code-point order instead. One aggregation computes everything.
+    and max_text in code-point order instead. One aggregation computes everything, after
+    a small one for the smallest value of each long column: deviations are taken from there,
+    since those of large ids would otherwise lose digits to rounding.
     """
     fields = [f for f in df.schema.fields
               if (columns is None or f.name in columns)
               and (_is_numeric(f.dataType) or isinstance(f.dataType, T.StringType))]
+    longs = [f.name for f in fields if isinstance(f.dataType, T.LongType)]
+    lowest = df.agg(*[F.min(F.col(f"`{c}`")).alias(c) for c in longs]).first().asDict() if longs else {}
     aggs, rows = [], []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"n{i}"))
         if _is_numeric(f.dataType):
             x = c.cast("double")
-            aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
+            aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x - F.lit(float(lowest.get(f.name) or 0))).alias(f"sd{i}"),
                      F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
             rows.append(F.struct(
                 F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("non_null"),

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div
-from lendscope.operators.clean import clean_applications
-from lendscope.plans.history import store_name
+from lendscope.operators.clean import clean_applications, column_medians, impute, unify_spellings
+from lendscope.plans.history import current_applications, store_name
 from lendscope.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS
-from lendscope.session import unique_table_name, work_dir
-from lendscope.sources.sinks import create_table, overwrite_table, write_csv
+from lendscope.session import scratch_path, unique_table_name, work_dir
+from lendscope.sources.sinks import create_table, publish_version, write_csv
 from lendscope.sources.tables import read_applications
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def clean_and_export(spark: SparkSession, root: str, csv_path: str, table_name:
     # so the cleaning plan runs once.
     stored = create_table(cleaned, table_name)
     write_csv(stored, csv_path)
-    overwrite_table(stored, replaced_table_name, fmt)
+    publish_version(stored, replaced_table_name, scratch_path(spark, "cleaned_applications"), fmt)
     return CleanExport(stored, csv_path, table_name, replaced_table_name, missing)
 
 
@@ -98,6 +98,42 @@ GROUP BY 1, 2
 """
 
 
+def curated_applications(spark: SparkSession, root: str) -> DataFrame:
+    """The table for analysis: one current row per application, every gap treated alike.
+
+    Spellings of a category are unified, and null, blank and NaN all count as missing:
+    categories get 'Unknown' and numbers the column's exact lower median. Each run replaces
+    the table of the run before.
+    """
+    path = scratch_path(spark, "current_applications")
+    current_applications(spark, root).write.parquet(path)
+    current = spark.read.parquet(path)
+    unified = unify_spellings(current, CATEGORY_COLUMNS, scratch_path(spark, "replaced_spellings"))
+    curated = impute(unified, column_medians(current, NUMERIC_COLUMNS, exact=True), nan_missing=True)
+    return publish_version(curated, store_name("curated_applications", root),
+                           scratch_path(spark, "curated_applications"))
+
+
+def _curated_sql() -> str:
+    """Every category column joins its families' chosen spellings; numbers take medians."""
+    trim = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+    ctes = ["cur AS (SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1)"]
+    joins, cols = [], []
+    for c in CATEGORY_COLUMNS:
+        t = trim.format(c=c)
+        ctes.append(f"k_{c} AS (SELECT lower(s) AS family, first(s ORDER BY n DESC, s) AS chosen FROM "
+                    f"(SELECT {t} AS s, count(*) AS n FROM cur GROUP BY 1) WHERE s <> '' GROUP BY 1)")
+        joins.append(f"LEFT JOIN k_{c} ON lower({trim.format(c='cur.' + c)}) = k_{c}.family")
+        cols.append(f"coalesce(k_{c}.chosen, 'Unknown') AS {c}")
+    for c in NUMERIC_COLUMNS:
+        known = f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END"
+        cols.append(f"coalesce({known}, (SELECT quantile_disc({known}, 0.5) FROM cur)) AS {c}")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT cur.* REPLACE ({', '.join(cols)}) FROM cur " + "\n".join(joins)
+
+
+CURATED_APPLICATIONS_SQL = _curated_sql()
+
+
 # ---- single cleaning steps on the raw table ---------------------------------------------
 
 def drop_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +161,6 @@ def impute_median(spark: SparkSession, root: str) -> DataFrame:
     Medians are learned over the raw rows' non-null, non-NaN values in one
     distributed job; the imputed columns become doubles and NaN stays NaN.
     """
-    from lendscope.operators.clean import column_medians, impute
     raw = read_applications(spark, root)
     return impute(raw, column_medians(raw, NUMERIC_COLUMNS, exact=True))
 

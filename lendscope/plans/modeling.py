@@ -5,19 +5,19 @@ Feature stages (label indexer, category indexes learned on train rows, assembler
 are fitted once per session and input folder; their output is written to the work
 folder and read back, so every later fit starts from stored features instead of
 recomputing the cleaning plan. Fitted models are saved there too. Rows whose
-features hold NaN are scored but never used to fit a model, since one NaN would
-turn a whole linear model or Gaussian estimate into NaN.
+features hold NaN are scored, but only naive Bayes learns from them: one NaN would turn
+a whole linear model into NaN, and forests refuse it. The log says how many are left out.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,15 @@ from lendscope.operators import features as fx
 from lendscope.operators.clean import (APPLICATION_ROW_KEY, ApplicationCleanerModel,
                                        clean_applications, drop_duplicates, fill_categories)
 from lendscope.operators.models import FAMILIES, family_of, make_classifier, score_batch, score_rows
+from lendscope.plans.history import store_name
 from lendscope.schema import APPLICATIONS_SCHEMA, FEATURE_CATEGORY_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
 from lendscope.sources import csv_lines
-from lendscope.sources.sinks import append_table, create_table
+from lendscope.sources.sinks import append_table, create_table, publish_version
 from lendscope.sources.tables import read_applications, table_state
 
+log = logging.getLogger(__name__)
+
 ROW_KEY = ["id", "received_at"]
 CV_FOLDS = 3
 CV_PARALLELISM = 4
@@ -61,8 +64,7 @@ class Search:
     leaderboard: DataFrame
     best: PipelineModel
     best_path: str
-    family: str
-    candidate: int
+    scored: DataFrame
 
 
 _prepared: dict[tuple[str, ...], Prepared] = {}
@@ -100,20 +102,26 @@ def prepare(spark: SparkSession, root: str) -> Prepared:
     stages.write().save(stages_path)
     # Vectors are stored as arrays (the parquet writer takes no vector type) and
     # turned back into vectors on read.
-    out = stages.transform(with_split).select(
+    featured = stages.transform(with_split)
+    out = featured.select(
         *ROW_KEY, "split", fx.fold_column("id", fx.FOLD_SEED, CV_FOLDS).alias("fold"),
         "label", fx.features_as_array(), fx.all_finite("features").alias("finite"))
     path = scratch_path(spark, "features")
     out.write.parquet(path)
-    rows = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
+    stored = spark.read.parquet(path)
+    left_out = stored.where((F.col("split") == "train") & ~F.col("finite")).count()
+    if left_out:
+        log.warning("%d train rows hold NaN features; only naive Bayes learns from them", left_out)
+    rows = stored.select(*[c for c in stored.columns if c != "features"], fx.as_features("features", featured))
     max_bins = max(32, fx.max_label_count(indexer) + 1)
     prepared = Prepared(rows, cleaner, stages, stages_path, max_bins)
     _prepared[key] = prepared
     return prepared
 
 
-def _train_rows(p: Prepared) -> DataFrame:
-    return p.rows.where((F.col("split") == "train") & F.col("finite"))
+def _train_rows(p: Prepared, finite: bool = True) -> DataFrame:
+    train = p.rows.where(F.col("split") == "train")
+    return train.where("finite") if finite else train
 
 
 # ---- feature queries --------------------------------------------------------------
@@ -214,11 +222,12 @@ def fit_feature_stages(spark: SparkSession, root: str) -> DataFrame:
 # ---- classifiers ------------------------------------------------------------------
 
 def fitted_family(spark: SparkSession, root: str, family: str):
-    """The family's model fitted on finite train rows; saved to the work folder."""
+    """The family's model fitted on train rows; saved to the work folder."""
     key = (*_key(spark, root), family)
     if key not in _family_models:
         p = prepare(spark, root)
-        model = make_classifier(family, p.max_bins).fit(_train_rows(p))
+        model = make_classifier(family, p.max_bins).fit(
+            _train_rows(p, finite=family != "naive_bayes"))
         path = scratch_path(spark, f"model_{family}")
         model.write().save(path)
         _family_models[key] = (model, path)
@@ -286,7 +295,8 @@ def search(spark: SparkSession, root: str) -> Search:
     """3-fold cross-validation over the 14 candidates by weighted F1, winner refitted.
 
     Folds come from a salted hash of the id, so they do not depend on partitioning.
-    The leaderboard is written as a table; the refitted winner is saved.
+    The leaderboard is written as a table and the refitted winner is saved. Its scores of
+    all train and test rows become the table that replaces those of the search before.
     """
     key = _key(spark, root)
     if key in _searches:
@@ -311,8 +321,12 @@ def search(spark: SparkSession, root: str) -> Search:
     best = cvm.bestModel
     best_path = scratch_path(spark, "best_model")
     best.write().save(best_path)
-    winner = ranked[0]
-    result = Search(board, best, best_path, family_of(best.stages[-1]), winner[0])
+    scored = score_rows(best.stages[-1], p.rows.select(*ROW_KEY, "split", "label", "features")).select(
+        *ROW_KEY, "split", "label", "prediction", "p_denied", "score",
+        F.lit(family_of(best.stages[-1])).alias("family"), F.lit(ranked[0][0]).alias("candidate"))
+    scored_path = scratch_path(spark, "selected_model_scores")
+    publish_version(scored, store_name("selected_model_scores", root), scored_path)
+    result = Search(board, best, best_path, spark.read.parquet(scored_path))
     _searches[key] = result
     return result
 
@@ -323,11 +337,17 @@ def model_selection_job(spark: SparkSession, root: str) -> DataFrame:
 
 def best_model_score(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned row scored by the refitted winner of the search."""
-    p, s = prepare(spark, root), search(spark, root)
-    rows = p.rows.select(*ROW_KEY, "split", "label", "features")
-    scored = score_rows(s.best.stages[-1], rows)
-    return scored.select(*ROW_KEY, "split", "label", "prediction", "p_denied", "score",
-                         F.lit(s.family).alias("family"), F.lit(s.candidate).alias("candidate"))
+    return search(spark, root).scored
+
+
+def selected_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """The winner's confusion counts, ROC curve and threshold sweep on test rows.
+
+    A linear SVM scores by margin, so its report has no sweep.
+    """
+    scored = best_model_score(spark, root).where(F.col("split") == "test")
+    svm = scored.where(F.col("family") == "linear_svm").limit(1).count() > 0
+    return ev.model_report(scored.select("label", F.col("prediction").alias("predicted"), "score"), sweep=not svm)
 
 
 def train_test_report(spark: SparkSession, root: str) -> DataFrame:
@@ -352,10 +372,10 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     indexer, _ = fx.fit_category_indexer(cleaned)
     stages = PipelineModel(stages=[fx.label_indexer(), indexer, fx.feature_assembler()])
     path = scratch_path(spark, "importance_features")
-    (stages.transform(cleaned).where(fx.all_finite("features"))
-     .select("label", fx.features_as_array()).write.parquet(path))
+    featured = stages.transform(cleaned)
+    featured.where(fx.all_finite("features")).select("label", fx.features_as_array()).write.parquet(path)
     max_bins = max(32, fx.max_label_count(indexer) + 1)
-    stored = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
+    stored = spark.read.parquet(path).select("label", fx.as_features("features", featured))
     forest = make_classifier("random_forest", max_bins).fit(stored)
     imp = forest.featureImportances.toArray().tolist()
     names = fx.slot_names()
@@ -381,8 +401,15 @@ def scoring_pipeline(spark: SparkSession, root: str) -> str:
 
 
 def score_new_applications(spark: SparkSession, root: str) -> DataFrame:
-    """Score the validated CSV batch with the saved winner and append the decisions."""
+    """Score the validated CSV batch with the saved winner and append the decisions.
+
+    The decision table keeps every run's decisions under its run name; the result holds
+    those of this run.
+    """
     from lendscope.plans.ingest import parsed_export_lines
     model = PipelineModel.load(scoring_pipeline(spark, root))
     decisions = score_batch(model, csv_lines.valid_rows(parsed_export_lines(spark, root)))
-    return append_table(decisions, unique_table_name("decisions"))
+    run = unique_table_name("run")
+    table = append_table(decisions.withColumn("run", F.lit(run)), store_name("decisions", root),
+                         scratch_path(spark, "decisions"))
+    return table.where(F.col("run") == run).drop("run")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import utc_month
 from lendscope.operators import evaluation as ev
+from lendscope.operators.drift import SHARE_FLOOR, stability_term
 from lendscope.operators.versions import latest_rows
 from lendscope.sources.tables import read_applications, read_table
 
@@ -261,9 +262,6 @@ GROUP BY 1, 2
 
 # ---- score drift ---------------------------------------------------------------------
 
-PSI_FLOOR = 1e-4
-
-
 def score_stability_index(spark: SparkSession, root: str) -> DataFrame:
     """Population stability index of each month's scores against the version's first month.
 
@@ -278,11 +276,9 @@ def score_stability_index(spark: SparkSession, root: str) -> DataFrame:
     first = hist.groupBy("model_version").agg(F.min("month").alias("month"))
     base = hist.join(first, ["model_version", "month"]).select(
         "model_version", "bin", F.col("share").alias("base_share"))
-    p = F.greatest(F.col("share"), F.lit(PSI_FLOOR))
-    q = F.greatest(F.col("base_share"), F.lit(PSI_FLOOR))
     return (hist.join(base, ["model_version", "bin"])
             .groupBy("model_version", "month")
-            .agg(F.sum("rows").alias("rows"), F.sum((p - q) * F.log(p / q)).alias("psi")))
+            .agg(F.sum("rows").alias("rows"), F.sum(stability_term(F.col("share"), F.col("base_share"))).alias("psi")))
 
 
 SCORE_STABILITY_INDEX_SQL = f"""
@@ -301,8 +297,8 @@ base AS (SELECT h.model_version, bin, share AS base_share FROM h
          JOIN (SELECT model_version, min(month) AS month FROM h GROUP BY 1) m
            ON h.model_version = m.model_version AND h.month = m.month)
 SELECT h.model_version, month, sum(rows)::BIGINT AS rows,
-       sum((greatest(share, {PSI_FLOOR!r}) - greatest(base_share, {PSI_FLOOR!r}))
-           * ln(greatest(share, {PSI_FLOOR!r}) / greatest(base_share, {PSI_FLOOR!r}))) AS psi
+       sum((greatest(share, {SHARE_FLOOR!r}) - greatest(base_share, {SHARE_FLOOR!r}))
+           * ln(greatest(share, {SHARE_FLOOR!r}) / greatest(base_share, {SHARE_FLOOR!r}))) AS psi
 FROM h JOIN base ON h.model_version = base.model_version AND h.bin = base.bin
 GROUP BY 1, 2
 """

@@ -97,7 +97,9 @@ def _describe_sql(columns: list[str], strings: list[str]) -> str:
             parts.append(
                 f"SELECT '{c}' AS column_name, count({c})::BIGINT AS non_null, "
                 f"avg({c}::DOUBLE) AS mean, "
-                f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, "
+                # Taken from the smallest value, large ids keep their digits.
+                f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE - (SELECT min({c}::DOUBLE) FROM applications)) END "
+                f"AS stddev, "
                 f"min({c}::DOUBLE) AS min_value, max({c}::DOUBLE) AS max_value, "
                 f"NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM applications")
     return "\nUNION ALL\n".join(parts)
@@ -107,6 +109,33 @@ DESCRIBE_SQL = _describe_sql([c for c in ALL_COLUMNS if c not in ("applied_at",
                              STRING_COLUMNS)
 
 
+def describe_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """describe over the cleaned applications, with the number of values cleaning filled in."""
+    distinct = drop_duplicates(read_applications(spark, root), APPLICATION_ROW_KEY)
+    cleaned, _ = clean_applications(distinct, exact=True, key=None)
+    before = profile.null_counts(distinct).select("column_name", (F.col("rows") - F.col("nulls")).alias("_before"))
+    after = profile.describe(cleaned)
+    return after.join(before, "column_name").select(
+        "column_name", "non_null", (F.col("non_null") - F.col("_before")).alias("filled"),
+        *[c for c in after.columns if c not in ("column_name", "non_null")])
+
+
+def _describe_cleaned_sql() -> str:
+    cleaned = [f"coalesce({c}, 'Unknown') AS {c}" for c in CATEGORY_COLUMNS]
+    cleaned += [f"coalesce({c}::DOUBLE, (SELECT quantile_disc({c}, 0.5) FROM d WHERE NOT isnan({c}::DOUBLE))::DOUBLE)"
+                f" AS {c}" for c in NUMERIC_COLUMNS]
+    counts = ", ".join(f"count({c}) AS {c}" for c in ALL_COLUMNS if c not in ("applied_at", "received_at"))
+    described = DESCRIBE_SQL.replace("FROM applications", "FROM cleaned")
+    return f"""WITH d AS (SELECT DISTINCT * FROM applications),
+cleaned AS (SELECT * REPLACE ({", ".join(cleaned)}) FROM d),
+b AS (UNPIVOT (SELECT {counts} FROM d) ON COLUMNS(*) INTO NAME column_name VALUE before)
+SELECT column_name, non_null, non_null - before AS filled, mean, stddev, min_value, max_value, min_text, max_text
+FROM ({described}) JOIN b USING (column_name)"""
+
+
+DESCRIBE_CLEANED_SQL = _describe_cleaned_sql()
+
+
 def summary(spark: SparkSession, root: str) -> DataFrame:
     """describe plus approximate quartiles, for raw rows and for cleaned rows."""
     raw = read_applications(spark, root)

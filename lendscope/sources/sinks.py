@@ -41,9 +41,12 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame
     return df.sparkSession.table(name)
 
 
-def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Append rows to a managed table, creating it on first use."""
-    df.write.format(fmt).mode("append").saveAsTable(name)
+def append_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Append rows to a table; the first use creates it with its files in `path`."""
+    writer = df.write.format(fmt).mode("append")
+    if not df.sparkSession.catalog.tableExists(name):
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 

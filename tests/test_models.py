@@ -36,14 +36,13 @@ def test_family_laws(spark, medium, prepared, family):
 
 
 def test_naive_bayes_matches_direct_computation(spark, medium, prepared):
-    train = (prepared.rows.where((F.col("split") == "train") & F.col("finite"))
-             .select("label", "features").collect())
+    train = prepared.rows.where(F.col("split") == "train").select("label", "features").collect()
     x = np.array([r.features.toArray() for r in train])
     y = np.array([r.label for r in train])
-    eps = 1e-9 * x.var(axis=0).max()
+    eps = 1e-9 * np.nanvar(x, axis=0).max()
     def log_score(row, c):
         xc = x[y == c]
-        mu, var = xc.mean(axis=0), xc.var(axis=0) + eps
+        mu, var = np.nanmean(xc, axis=0), np.nanvar(xc, axis=0) + eps
         return np.log(len(xc) / len(x)) - 0.5 * np.sum(np.log(2 * np.pi * var) + (row - mu) ** 2 / var)
     scored = modeling.naive_bayes(spark, medium).where("split = 'test'").limit(50).collect()
     feats = {(r.id, r.received_at): r.features for r in
