@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +30,41 @@ from pyspark.sql import types as T
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space, as the split pattern sees it, that are encoded on their own if need be.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Token id that ends every document.
 DOCUMENT_END = 0
 
 
-def load_encoding(folder: str | None):
+class Tokenizer:
     """The byte-level BPE vocabulary of `folder` (default: the folder TOKENIZER_DIR names)."""
-    import tiktoken
 
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    def __init__(self, folder: str | None = None):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        self.spaces = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids of a whole text."""
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the split pattern gives up on a million white space characters in a row
+            return self.ids_around_white_space(text)
+
+    def ids_around_white_space(self, text: str) -> np.ndarray:
+        """The same ids, with long runs of white space encoded on their own.
+
+        As in the split pattern, a run leaves its last character to a word that follows.
+        """
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            closed = run.end() == len(text) or text.startswith(tuple(END_OF_TEXT), run.end())
+            end = run.end() if closed else run.end() - 1
+            parts += [self.encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      self.spaces.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*parts, self.encoding.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 class Piece:
@@ -135,7 +161,7 @@ def pack_documents(docs: DataFrame, window: int = 1024, tokenizer_dir: str | Non
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_dir)
+        tokenizer = Tokenizer(tokenizer_dir)
         packer = WindowPacker(window, open_windows)
         next_id = TaskContext.get().partitionId() << 40
         kind = None
@@ -157,8 +183,7 @@ def pack_documents(docs: DataFrame, window: int = 1024, tokenizer_dir: str | Non
         for part in batches:
             kind = part.column(0).type
             for doc_id, text in zip(part.column(0), part.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"),
-                                np.uint32(DOCUMENT_END))
+                ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(DOCUMENT_END))
                 for row in rows(packer.add(doc_id.as_py(), ids)):
                     found.append(row)
                     if len(found) == 4096:

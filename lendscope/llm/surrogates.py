@@ -23,7 +23,7 @@ from lendscope.llm.common import document_key, stored
 #: Patterns by kind. None starts inside a word, and word parts are matched possessively, so
 #: that a very long word takes no more than one look.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "card": r"(?<![\w-])(?:\d{16}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,5}"
