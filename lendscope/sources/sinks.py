@@ -57,16 +57,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def publish_version(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write a new version of a table to `path` and point the catalog name at it.
+def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Make the catalog name `name` an external table over the files in `path`.
 
-    Readers of `name` see either the previous or the new version, never a half
-    written one, and no earlier files are deleted: the name is an external table
-    whose location moves to the new folder. An existing managed table of that name
-    is left alone and reported as an error.
+    Readers see either the previous or the new files, and none are deleted. An existing
+    managed table of that name is left alone and reported as an error.
     """
-    spark = df.sparkSession
-    df.write.format(fmt).mode("errorifexists").save(path)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
@@ -75,3 +71,9 @@ def publish_version(df: DataFrame, name: str, path: str, fmt: str = "parquet") -
     else:
         spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
+
+
+def publish_version(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a new version of a table to `path` and point the catalog name at it (see `point_table`)."""
+    df.write.format(fmt).mode("errorifexists").save(path)
+    return point_table(df.sparkSession, name, path, fmt)
