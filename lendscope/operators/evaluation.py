@@ -25,8 +25,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    columns: Sequence[str]) -> DataFrame:
     """The row with the greatest `order` tuple per key, in one aggregate.
 
-    `max(struct(order..., columns...))` picks the latest row, and partial aggregation collapses each key before the shuffle, so a key holding
-    a large share of the rows costs no more than any other.
+    `max(struct(order..., columns...))` picks the latest row, and partial aggregation
+    collapses each key before the shuffle, so a key holding a large share of the rows costs
+    no more than any other.
     """
     rest = [c for c in columns if c not in key and c not in order]
     packed = F.struct(*[F.col(c).alias(c) for c in list(order) + rest])
@@ -213,28 +214,30 @@ def roc_curve(curve: DataFrame, group: Sequence[str]) -> DataFrame:
                         safe_div(F.col("tp"), F.col("P"), None).alias("tpr"))
 
 
-def curve_areas(curve: DataFrame, group: Sequence[str]) -> DataFrame:
+def curve_areas(curve: DataFrame, group: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """Trapezoid areas under the ROC and precision-recall curves, per group.
 
     Each point's predecessor is its own cumulative counts minus its own rows, so
     the trapezoids need no ordered window: ROC area = sum(neg (2 tp - pos)) / (2 P N);
     the PR curve starts at recall 0 with the first point's precision. Both are null
-    when a group lacks either class.
+    when a group lacks either class. `also` holds further aggregates (with aliases) to take
+    over the same points.
     """
     tp, fp, pos, neg = F.col("tp"), F.col("fp"), F.col("pos"), F.col("neg")
     prec = tp / (tp + fp)
     prev_tp, prev_fp = tp - pos, fp - neg
     prev_prec = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(prec)
     agg = curve.groupBy(*group).agg(
-        F.first("P").alias("P"), F.first("N").alias("N"), F.count(F.lit(1)).alias("points"),
+        F.struct(F.lit(0).alias("_"), *also).alias("_also"), F.first("P").alias("P"), F.first("N").alias("N"), F.count(F.lit(1)).alias("points"),
         F.sum(neg.cast("double") * (2 * tp - pos).cast("double")).alias("_roc"),
         F.sum(pos.cast("double") * (prec + prev_prec)).alias("_pr"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
-    return agg.select(
-        *group, F.col("P").alias("positives"), F.col("N").alias("negatives"),
+    found = agg.select(
+        *group, "_also", F.col("P").alias("positives"), F.col("N").alias("negatives"),
         F.col("points").cast("long").alias("points"),
         F.when(ok, F.col("_roc") / (2.0 * F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
         F.when(ok, F.col("_pr") / (2.0 * F.col("P").cast("double"))).alias("pr_auc"))
+    return found.select("*", "_also.*").drop("_also", "_")
 
 
 def score_calibration(rows: DataFrame, group: Sequence[str], label: str = "label",

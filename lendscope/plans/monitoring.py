@@ -84,14 +84,15 @@ def score_histogram_by_version(spark: SparkSession, root: str) -> DataFrame:
 def monthly_score_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Volume, mean score, denial rate, accuracy and ROC area per version and month."""
     rows = _eval_rows(spark, root).withColumn("month", utc_month("scored_at"))
+    # All figures come from the counts per version, month and distinct score.
+    here = F.col("pos") + F.col("neg")
+    right = F.when(F.col("score") >= 0.5, F.col("pos")).otherwise(F.col("neg"))
+    share = lambda part: F.sum(part) / F.sum(here)
     keys = ["model_version", "month"]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
-        F.avg(F.col("label").cast("double")).alias("denial_rate"),
-        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
-    areas = ev.curve_areas(ev.score_curve(rows, keys), keys).select(*keys, "roc_auc")
-    return stats.join(areas, keys, "left").select(
-        *keys, "rows", "mean_score", "denial_rate", "accuracy", "roc_auc")
+    return ev.curve_areas(ev.score_curve(rows, keys), keys, [
+        F.sum(here).alias("rows"), share(F.col("score") * here).alias("mean_score"),
+        share(F.col("pos")).alias("denial_rate"), share(right).alias("accuracy"),
+    ]).select(*keys, "rows", "mean_score", "denial_rate", "accuracy", "roc_auc")
 
 
 # ---- SQL oracles (DuckDB) ---------------------------------------------------------
