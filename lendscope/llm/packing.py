@@ -18,6 +18,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,13 @@ class Tokenizer:
 
     def __init__(self, folder: str | None = None):
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
-        self.spaces = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=END_OF_TEXT)
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """The same vocabulary for white space alone; few tasks need it."""
+        return tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
