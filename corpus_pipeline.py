@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each group of near-duplicates, the one with the least id."""
     ship_package(spark)
     found = near_duplicates(docs)
-    first = found.groupBy("component_id").agg(F.min("key").alias("key"))
+    first = found.groupBy("root").agg(F.min("key").alias("key"))
     return with_keys(docs, first.select("key"))
 
 

@@ -168,15 +168,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """Component of near-duplicates of each document.
 
     `docs` has `doc_id` and `text`; other columns are ignored. Returns one row per input row:
-    `doc_id`, `key`, `fingerprint` (long) and `component_id`, the least id that can be
+    `doc_id`, `key`, `fingerprint` (long), `root` and `component_id`, the least id that can be
     reached over links. Texts shorter than a shingle count as one shingle; null texts and
     texts without words have fingerprint 0 and are linked like any other. A component whose
-    ids are all null has a null component_id.
+    ids are all null has a null component_id, and components that share a repeated id can have
+    the same one. `root`, the least fingerprint of a component, tells all components apart.
     """
     rows = stored(fingerprints(docs, shingle), "fingerprints")
     points = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "points")
     roots = connected_components(fingerprint_links(points, radius)).withColumnRenamed("node", "fingerprint")
     rooted = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = rooted.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(components, "fingerprint").select("doc_id", "key", "fingerprint", "component_id")
+    components = rooted.join(least, "root").select("fingerprint", "root", "component_id")
+    return rows.join(components, "fingerprint").select("doc_id", "key", "fingerprint", "root", "component_id")

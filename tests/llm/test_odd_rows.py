@@ -70,6 +70,15 @@ def test_stages_on_odd_rows(spark):
                 assert {r.doc_id for r in kept} == {1, None, 4, 5, 6} and len(kept) == len(rows) - 3
 
 
+def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
+    # Made-up texts; the last two differ from the first in case only.
+    texts = ["red apples fall far from old trees", "seven ships sail north at dawn", "nobody reads long printed manuals today",
+             "cold rain fills every empty barrel", "Red apples fall far from old trees", "RED apples fall far from old trees"]
+    rows = [(i, t, "en", "a", 1) for i, t in zip([None, None, 7, 7, None, 8], texts)]
+    kept = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()]
+    assert len(kept) == 4 and {t.lower() for t in kept} == {t.lower() for t in texts}
+
+
 def test_neighbours_of_odd_vectors(spark):
     # Made-up vectors: null, zero, with a null or non-finite part, of another length, repeated.
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]),
