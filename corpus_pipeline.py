@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.common import document_key, read_table, stored, word_count
 from lendscope.llm.exact_dedup import exact_duplicates
-from lendscope.llm.language_id import UNDETERMINED, fit_language_model, predict_language
+from lendscope.llm.language_id import fit_language_model, predict_language
 from lendscope.llm.packing import pack_documents
 from lendscope.llm.simhash_dedup import near_duplicates
 from lendscope.llm.source_mixing import emit_copies, mix_sources
@@ -29,10 +29,13 @@ def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without any letter, and null texts."""
+    """Drop null texts, texts without any letter, and those in no language that the labels teach.
+
+    Where no document has a label, every text with a letter stays.
+    """
     ship_package(spark)
-    found = predict_language("text", fit_language_model(docs))["lang"]
-    return docs.where(found != UNDETERMINED)
+    model = fit_language_model(docs)
+    return docs.where(predict_language("text", model)["known"] if model.languages else F.col("text").rlike(r"\p{L}"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

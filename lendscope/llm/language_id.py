@@ -6,6 +6,11 @@ ridge regression, one language against the rest, is fitted in the Nyström space
 landmark texts. A text's scores are then its similarities to the landmarks times a weight
 matrix, computed for many texts at once as matrix products.
 
+A language's score of a text that shares nothing with the landmarks is the language's share of
+the fit. How far a text rises above that tells whether it is in the language at all. The least
+rise to ask for comes from the labelled texts, each scored as if it had not been learned from.
+A language with few labelled texts asks for none, so that no text is turned away for want of labels.
+
 N-grams are hashed to `2 ** bits` slots, so a text of any length is a bit set of fixed size.
 """
 
@@ -23,6 +28,10 @@ from pyspark.sql.functions import pandas_udf
 UNDETERMINED = "und"
 #: Characters handled at a time, and texts per matrix product.
 SLICE, TEXTS = 1 << 18, 128
+#: Distinct n-grams from which a text is judged in full (shorter ones can share less), the part of
+#: the labelled texts that may be mislabelled, the part of the others' least rise to ask for, and
+#: the labelled texts that a language needs to ask for any.
+FULL, STRAY, LENIENCE, ENOUGH = 350, 0.01, 1 / 3, 80
 
 
 def gram_slots(text: str, orders: int, bits: int) -> np.ndarray:
@@ -45,12 +54,13 @@ def has_letter(text: str | None) -> bool:
 
 @dataclass
 class LanguageModel:
-    """Landmark texts as packed bit sets, and the weight of each landmark for each language."""
+    """Landmark texts as packed bit sets, the weight of each landmark for each language, and the least rise of each."""
 
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
     shares: np.ndarray
+    least: np.ndarray
     orders: int
     bits: int
 
@@ -61,6 +71,11 @@ def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T / norm
 
 
+def rise(scores: np.ndarray, shares: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """How far scores are above the shares of their languages, 1 being a typical text of `grams` n-grams."""
+    return (scores - shares) / (1 - shares) / np.minimum(np.maximum(grams, 1) / FULL, 1)
+
+
 def fit_language_model(docs: DataFrame, per_language: int = 300, landmarks: int = 128, orders: int = 3,
                        bits: int = 15, ridge: float = 1e-3) -> LanguageModel:
     """Fit on `docs` (`doc_id`, `text`, `lang`), of which rows with a null lang or no letter teach nothing.
@@ -72,7 +87,7 @@ def fit_language_model(docs: DataFrame, per_language: int = 300, landmarks: int
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, 1 << bits >> 3), np.uint8), np.zeros((0, 0)), np.zeros(0), orders, bits)
+        return LanguageModel([], np.zeros((0, 1 << bits >> 3), np.uint8), np.zeros((0, 0)), np.zeros(0), np.zeros(0), orders, bits)
     rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.2 * per_language / n)])
 
     @pandas_udf("binary")
@@ -97,24 +112,33 @@ def fit_language_model(docs: DataFrame, per_language: int = 300, landmarks: int
     kept = values > 1e-8 * values[-1]
     to_space = vectors[:, kept] / np.sqrt(values[kept])
     space = kernel(texts.astype(np.float32), marks_f) @ to_space
-    shares = target.mean(0)
-    solved = np.linalg.solve(space.T @ space + ridge * len(space) * np.eye(space.shape[1]), space.T @ (target - shares))
-    return LanguageModel([own[0]["lang"] for own in picked], np.packbits(marks, axis=1), to_space @ solved, shares, orders, bits)
+    # A single language has no rest to stand out from; its scores start from 0.
+    shares = target.mean(0) if len(picked) > 1 else np.zeros(1)
+    spread = space.T @ space + ridge * len(space) * np.eye(space.shape[1])
+    solved = np.linalg.solve(spread, space.T @ (target - shares))
+    # What each text would score for its own language if the weights were fitted without it.
+    own_lang = target.argmax(1)
+    pull = (space * np.linalg.solve(spread, space.T).T).sum(1)
+    unseen = ((space @ solved + shares)[np.arange(len(space)), own_lang] - pull) / (1 - pull)
+    rises = rise(unseen, shares[own_lang], texts.sum(1))
+    least = np.array([LENIENCE * np.quantile(rises[own_lang == k], STRAY) if len(own) >= ENOUGH else -np.inf
+                      for k, own in enumerate(picked)])
+    return LanguageModel([own[0]["lang"] for own in picked], np.packbits(marks, axis=1), to_space @ solved, shares, least, orders, bits)
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
-    """Struct column of `lang` and `score` (0 to 1) for each whole text.
+    """Struct column of `lang`, `score` (0 to 1) and `known` for each whole text.
 
-    Null texts and texts without a letter get `und` and score 0, as does every text when
-    the model knows no language. Of equal scores the alphabetically first language wins.
+    `known` is false for a text that scores too low to be in any language of the model. Null texts and texts without a letter get `und`, score 0 and false, as does every
+    text when the model knows no language. Of equal scores the alphabetically first language wins.
     """
 
-    @pandas_udf("lang string, score double")
+    @pandas_udf("lang string, score double, known boolean")
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         marks = np.unpackbits(model.landmarks, axis=1).astype(np.float32)
         for part in parts:
             langs = np.full(len(part), UNDETERMINED, object)
-            scores = np.zeros(len(part))
+            scores, fits = np.zeros(len(part)), np.zeros(len(part), np.bool_)
             known = [i for i, t in enumerate(part) if has_letter(t)] if model.languages else []
             for at in range(0, len(known), TEXTS):
                 rows = known[at:at + TEXTS]
@@ -125,6 +149,7 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
                 best = values.argmax(1)
                 langs[rows] = np.array(model.languages, object)[best]
                 scores[rows] = values.max(1).clip(0, 1)
-            yield pd.DataFrame({"lang": langs, "score": scores})
+                fits[rows] = rise(values.max(1), model.shares[best], grams.sum(1)) >= model.least[best]
+            yield pd.DataFrame({"lang": langs, "score": scores, "known": fits})
 
     return predict(text)

@@ -70,6 +70,12 @@ def test_stages_on_odd_rows(spark):
                 assert {r.doc_id for r in kept} == {1, None, 4, 5, 6} and len(kept) == len(rows) - 3
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = documents(spark, [r[:2] + (None,) + r[3:] for r in ROWS])
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {r.doc_id for r in kept} == {1, None, 4, 5, 6} and len(kept) == len(ROWS) - 3
+
+
 def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
     # Made-up texts; the last two differ from the first in case only.
     texts = ["red apples fall far from old trees", "seven ships sail north at dawn", "nobody reads long printed manuals today",
