@@ -20,16 +20,23 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.common import document_key, stored
 
+#: Forms of address, one part of a name (O'Neil, McDonald, Smith-Jones), and how issued keys start.
+TITLE = (r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Господин|Госпожа|Доктор|Профессор)")
+NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+(?!\.\p{L})"
+ISSUED = r"(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-)"
 #: Patterns by kind. None starts inside a word, and word parts are matched possessively, so
 #: that a very long word takes no more than one look.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-    "card": r"(?<![\w-])(?:\d{16}|\d{4}(?:[ -]\d{4}){3})(?![\w-])",
-    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,5}"
-             r"|\d{3}-\d{3}-\d{4})(?!\w)",
-    "key": r"(?<!\w)(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{32,128}+(?!\w)",
-    "name": r"(?<!\w)(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
+    "card": r"(?<![\w-])(?:\d{16}|[2-6]\d{12,18}|1800\d{11}|6\d{3}(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}(?:[ -]\d{4}){3}"
+            r"|3\d{3}[ -]\d{6}[ -]\d{4,5}|4\d{3}(?:[ -]\d{3}){3})(?![\w-])",
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?(?:\d{3}[ .-]?\d{4}|\d{5,8})"
+             r"|\+(?:\d{8,15}|\d{1,6}[ .-]\d{6,12}|\d{1,3}(?:[ .-]\d)?(?:[ .-]\d{2,8}){2,5}|\d{1,3} ?\(0\) ?\d{1,5}(?:[ .-]\d{2,8}){1,4})"
+             r"|\d{3}-\d{3}-\d{4}|(?<![.,/-])(?:[2-9]\d{2}[ .][2-9]\d{2}[ .-]\d{4}"
+             r"|0(?:[1-9](?:[ .-]\d{2}){4}|\d{2,4}[ -]\d{3,4}[ -]\d{3,4}|\d{1,4}[ /-]\d{5,8})))(?!\w)",
+    "key": rf"(?<!\w)(?:(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{{32,128}}+|{ISSUED}[\w-]{{16,255}}+)(?!\w)",
+    "name": rf"(?<!\w)(?:{TITLE}\.? ){{1,3}}(?:\p{{Lu}}\. ?){{0,3}}{NAME}(?: (?:\p{{Lu}}\. ){{0,3}}{NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 FEMALE = r"(?iu)^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
