@@ -39,7 +39,7 @@ PATTERNS = {
     "name": rf"(?<!\w)(?:{TITLE}\.? ){{1,3}}(?:\p{{Lu}}\. ?){{0,3}}{NAME}(?: (?:\p{{Lu}}\. ){{0,3}}{NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
-FEMALE = r"(?iu)^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
+FEMALE = r"(?iu)^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа)\b"
 #: Given names by script and gender, and syllables of family names by script.
 GIVEN = {
     ("latin", "f"): ["Alma", "Clara", "Edith", "Flora", "Greta", "Helen", "Irene", "Julia", "Laura", "Maria", "Nora", "Olga",
@@ -63,8 +63,28 @@ def kind_of(value: Column) -> Column:
 
 
 def canonical(kind: Column, value: Column) -> Column:
-    """What two spellings of the same entity have in common: digits of numbers, lower case of others."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "key", value).otherwise(F.lower(value))
+    """What two spellings of the same entity have in common.
+
+    Digits of numbers, the family name of people, and lower case of others.
+    """
+    return (F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "key", value)
+            .when(kind == "name", plain(F.regexp_extract(value, r"\S+$", 0))).otherwise(F.lower(value)))
+
+
+def plain(name: Column) -> Column:
+    """A name in lower case without punctuation."""
+    return F.lower(F.regexp_replace(name, r"[^\p{L}\p{M}]", ""))
+
+
+def called(value: Column) -> Column:
+    """The given name or initials between the forms of address and the family name, or an empty string."""
+    return F.regexp_extract(value, rf"^(?:{TITLE}\.? )+(.*?)\S+$", 1)
+
+
+def person(value: Column) -> Column:
+    """Gender, family name and given name of a person with a given name, otherwise null."""
+    given = plain(called(value))
+    return F.when(given != "", F.concat_ws(" ", F.when(value.rlike(FEMALE), "f").otherwise("m"), canonical(F.lit("name"), value), given))
 
 
 def _nibble(digest: Column, at: Column | int) -> Column:
@@ -86,41 +106,67 @@ def _respelled(value: Column, digest: Column) -> Column:
         drawn = _byte(digest, x["at"] * 2)
         pick = lambda letters: F.substring(F.lit(letters), (drawn % len(letters) + 1).cast("int"), F.lit(1))
         return (F.when(x["c"].rlike("[0-9]"), pick("0123456789")).when(x["c"].rlike("[a-f]"), pick("abcdef"))
-                .when(x["c"].rlike("[A-F]"), pick("ABCDEF")).when(x["c"].rlike(r"\p{Lu}"), pick("GHJKLMNPQRSTUVWXYZ"))
+                .when(x["c"].rlike("[A-F]"), pick("ABCDEF")).when(x["c"].rlike(r"\p{Lu}"), pick("GHJKMNPQRSTUVWXYZ"))
                 .when(x["c"].rlike(r"\p{L}"), pick("ghjkmnpqrstuvwxyz")).otherwise(x["c"]))
 
     return F.array_join(F.transform(places, other), "")
 
 
+def family_name(value: Column, digest: Column, attempt: Column) -> Column:
+    """A family name in the script of `value`."""
+    def spelled(script: str) -> Column:
+        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), 4 + attempt), lambda i: F.get(
+            F.array(*map(F.lit, SYLLABLES[script])), _nibble(digest, i))), ""))
+
+    return F.when(value.rlike(r"\p{IsCyrillic}+$"), spelled("cyrillic")).otherwise(spelled("latin"))
+
+
+def given_name(who: Column, digest: Column, attempt: Column) -> Column:
+    """A given name for a `person`, with one more part for each attempt, so that names never run out."""
+    def spelled(script: str, gender: str) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.get(
+            F.array(*map(F.lit, GIVEN[script, gender])), _nibble(digest, i))), "-")
+
+    female = who.startswith("f ")
+    return F.when(who.rlike(r"\p{IsCyrillic}+$"), F.when(female, spelled("cyrillic", "f")).otherwise(spelled("cyrillic", "m"))).otherwise(
+        F.when(female, spelled("latin", "f")).otherwise(spelled("latin", "m")))
+
+
 def surrogate(kind: Column, value: Column, digest: Column, attempt: Column) -> Column:
-    """The replacement for an entity as it is spelled, from the 128-digit digest of its canonical form."""
+    """The replacement for an entity as it is spelled, from the 128-digit digest of its canonical form.
+
+    Of people this is the family name, and for the kind `person` the same person with another given name.
+    """
     octets = F.concat_ws(".", *[(_byte(digest, 2 * i) % 254 + 1).cast("string") for i in range(4)])
     email = F.concat(_respelled(F.substring_index(value, "@", 1), digest), F.lit("@m"), F.substring(digest, 100, 10),
                      F.lit(".example"))
-    cyrillic, female = value.rlike(r"\p{IsCyrillic}+$"), value.rlike(FEMALE)
-
-    def person(script: str) -> Column:
-        given = F.when(female, F.get(F.array(*map(F.lit, GIVEN[script, "f"])), _nibble(digest, 0))).otherwise(
-            F.get(F.array(*map(F.lit, GIVEN[script, "m"])), _nibble(digest, 0)))
-        parts = F.transform(F.sequence(F.lit(1), 4 + attempt), lambda i: F.get(F.array(*map(F.lit, SYLLABLES[script])), _nibble(digest, i)))
-        family = F.initcap(F.array_join(parts, ""))
-        return F.concat(F.regexp_extract(value, r"^\S+ ", 0), F.when(value.rlike(r"^\S+ \S+ "), F.concat(given, F.lit(" "))).otherwise(""), family)
-
-    return (F.when(kind == "ip", octets).when(kind == "email", email)
-            .when(kind == "name", F.when(cyrillic, person("cyrillic")).otherwise(person("latin")))
+    start = F.regexp_extract(value, f"^{ISSUED}", 0)
+    key = F.concat(start, _respelled(F.substring(value, F.length(start) + 1, F.length(value)), digest))
+    renamed = F.concat(F.regexp_extract(value, r"^\S+ \S+ ", 0), plain(given_name(value, digest, attempt)))
+    return (F.when(kind == "ip", octets).when(kind == "email", email).when(kind == "key", key)
+            .when(kind == "name", family_name(value, digest, attempt)).when(kind == "person", renamed)
             .otherwise(_respelled(value, digest)))
 
 
 def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """Rows (value, surrogate) for the distinct `value`s of `entities`, free of collisions."""
+    """Rows (value, surrogate) for the distinct `value`s of `entities`, free of collisions.
+
+    People with one family name get one family name, whatever their form of address. Their
+    given names are drawn apart, so that they stay different people.
+    """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(secret), "kind", "same", "attempt"), 512)
     values = (entities.select("value").distinct().withColumn("kind", kind_of(F.col("value")))
-              .withColumn("same", canonical(F.col("kind"), F.col("value"))))
+              .withColumn("same", canonical(F.col("kind"), F.col("value")))
+              .withColumn("who", F.when(F.col("kind") == "name", person(F.col("value")))))
     values = stored(values, "entities")
-    known = values.select("kind", "same").distinct()
+    people = values.where("who is not null").select(F.lit("person").alias("kind"), F.col("who").alias("same"))
+    known = stored(values.select("kind", "same").union(people).distinct(), "known")
     drawn = stored(known.withColumn("attempt", F.lit(0)), "draws")
     while True:
-        tried = drawn.withColumn("drawn", canonical(F.col("kind"), surrogate(F.col("kind"), F.col("same"), digest, F.col("attempt"))))
+        tried = (drawn.withColumn("digest", digest)
+                 .withColumn("new", surrogate(F.col("kind"), F.col("same"), F.col("digest"), F.col("attempt")))
+                 .select("kind", "same", canonical(F.col("kind"), F.col("new")).alias("drawn")))
+        tried = stored(tried, "tried")
         # Of several entities with one replacement the least keeps it; a real entity is nobody's replacement.
         least = tried.groupBy("kind", "drawn").agg(F.min("same").alias("least"))
         again = (tried.join(least, ["kind", "drawn"]).where(F.col("same") != F.col("least")).select("kind", "same")
@@ -131,7 +177,13 @@ def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
             break
         drawn = stored(drawn.join(again.withColumn("again", F.lit(1)), ["kind", "same"], "left")
                        .select("kind", "same", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "draws")
-    return values.join(drawn, ["kind", "same"]).select("value", surrogate(F.col("kind"), F.col("value"), digest, F.col("attempt")).alias("surrogate"))
+    drawn = drawn.withColumn("digest", digest)
+    given = drawn.where("kind = 'person'").select(F.col("same").alias("who"), given_name(F.col("same"), F.col("digest"), F.col("attempt")).alias("given"))
+    new = surrogate(F.col("kind"), F.col("value"), F.col("digest"), F.col("attempt"))
+    address = F.regexp_extract("value", rf"^(?:{TITLE}\.? )+", 0)
+    named = F.concat(address, F.coalesce(F.concat("given", F.lit(" ")), F.lit("")), new)
+    return (values.join(drawn, ["kind", "same"]).join(given, "who", "left")
+            .select("value", F.when(F.col("kind") == "name", named).otherwise(new).alias("surrogate")))
 
 
 def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
