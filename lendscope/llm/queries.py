@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import (exact_dedup, importance_resampling, language_id, neighbours, ngram_lm, packing, simhash_dedup,
-                           source_mixing, substring_dedup, surrogates)
+from lendscope.llm import (exact_dedup, fill_in_middle, importance_resampling, language_id, neighbours, ngram_lm, packing,
+                           phrases, simhash_dedup, source_mixing, substring_dedup, surrogates, toxicity)
 from lendscope.llm.common import read_table, word_count
 
 
@@ -73,3 +73,24 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight of every document, and which ones a sample that reads like good text keeps."""
     return importance_resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the held-out quarter."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    seen = fold(4) != 2
+    model = toxicity.fit_toxicity_model(docs.where(seen), labels.where(seen))
+    scored = docs.select("doc_id", (~seen).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document with its middle moved to the end, and of the text restored from that."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"))
