@@ -29,7 +29,7 @@ from lendscope.llm.hashing import LOWER, slices
 from lendscope.llm.key_counts import pack_counts, unpack_counts
 
 #: Bytes of text per block, and bits of the numbers that share a side of a tile.
-BLOCK_BYTES, SIDE = 24 << 20, 10
+BLOCK_BYTES, SIDE = 12 << 20, 10
 #: Tiles along each side of the corner that may be counted by direct address, and the pairs that pay for a dense array.
 CORNER, DENSE = 16, 1 << 2 * SIDE - 5
 #: What ends a piece of text, and what ends a word.
