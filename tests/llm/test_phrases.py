@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from lendscope.llm import phrases
-from lendscope.llm.common import stored
 
 
 def plain_collocations(rows, least, absorb, top):
@@ -37,6 +36,7 @@ def plain_collocations(rows, least, absorb, top):
 
 def test_phrases_against_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(phrases, "RANGE_BYTES", 9000)
     rng = random.Random(1)
     said = ["New York", "at the end of the day", "é, ü", "no no no", "x\x0by", "a b", "A.b"]
     rows = [(" ".join(rng.choice([*said, "the", "of", "day", "a", "b", "c;", "\t", "d\n"]) for _ in range(rng.choice([0, 1, 5, 60]))),
@@ -66,8 +66,7 @@ def test_dense_and_sorted_counts_agree(monkeypatch):
     assert dense[0] == dense[1] == Counter(zip(first.tolist(), second.tolist()))
 
 
-def test_ranks_have_no_gaps(spark):
-    rows = spark.range(0, 5000, 1, 7).selectExpr("id AS key", "id * 7919 % 13 AS a")
-    found = phrases.ranked(stored(rows, "rows"), "key").orderBy("id").collect()
-    assert [r.id for r in found] == list(range(5000))
-    assert [(-r.a, r.key) for r in found] == sorted((-r.a, r.key) for r in found)
+
+def test_packed_numbers():
+    for numbers in ([], [0], [255, 256, 0], [1 << 40, 7]):
+        assert phrases.unpack(phrases.pack(np.array(numbers, np.int64))).tolist() == numbers
