@@ -22,6 +22,11 @@ def f_beta(precision: Column, recall: Column, beta: float) -> Column:
     return safe_div((1.0 + b2) * precision * recall, b2 * precision + recall)
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without outer white space of any kind, ASCII or not."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """Null for NaN, the value otherwise; numbers are returned as doubles."""
     x = col_of(c).cast("double")

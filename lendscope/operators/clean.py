@@ -17,6 +17,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.functions.expressions import trimmed
 from lendscope.functions.quantiles import approx_quantiles, exact_lower_quantiles
 from lendscope.schema import CATEGORY_COLUMNS, FILL_VALUE, NUMERIC_COLUMNS
 
@@ -87,8 +88,8 @@ def unify_spellings(df: DataFrame, columns: Sequence[str], path: str, value: str
     smallest by code point. Null, empty and all-space values become `value`. The table of
     replaced spellings is stored at `path`, so that Spark joins it by its measured size.
     """
-    trimmed = {c: _trimmed(F.col(c).cast("string")) for c in columns}
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), t.alias("spelling")) for c, t in trimmed.items()])
+    tidy = {c: trimmed(F.col(c).cast("string")) for c in columns}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), t.alias("spelling")) for c, t in tidy.items()])
     counts = (df.select(F.inline(cells)).where(F.col("spelling") != "")
               .groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("rows")))
     # The window runs over distinct spellings, not over input rows.
@@ -96,7 +97,7 @@ def unify_spellings(df: DataFrame, columns: Sequence[str], path: str, value: str
     (counts.withColumn("chosen", F.first("spelling").over(family)).where(F.col("chosen") != F.col("spelling"))
      .select("column_name", "spelling", "chosen").write.parquet(path))
     replaced = df.sparkSession.read.parquet(path)
-    out = df.withColumns(trimmed)
+    out = df.withColumns(tidy)
     for c in columns:
         part = replaced.where(F.col("column_name") == c).select(F.col("spelling").alias(c), F.col("chosen").alias("_chosen"))
         text = F.coalesce(F.col("_chosen"), F.when(F.col(c) != "", F.col(c)), F.lit(value))
@@ -104,10 +105,6 @@ def unify_spellings(df: DataFrame, columns: Sequence[str], path: str, value: str
     return out.select(*df.columns)
 
 
-def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 class _CleanerParams(Params):
     categoryCols = Param(Params._dummy(), "categoryCols", "columns whose nulls become fillValue",
                          typeConverter=TypeConverters.toListString)

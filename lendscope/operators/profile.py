@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendscope.functions.expressions import safe_div
+from lendscope.functions.expressions import safe_div, trimmed
 from lendscope.functions.quantiles import approx_quantiles, exact_lower_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -198,7 +198,7 @@ def category_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def normal_form(c: Column) -> Column:
     """Value with surrounding white space removed and lower-cased (accents kept)."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(trimmed(c))
 
 
 def category_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div, utc_date
+from lendscope.operators.asof import as_of_join
 from lendscope.operators.evaluation import latest_per_key
 
 
@@ -56,6 +57,30 @@ def relabel(current: DataFrame, updates: DataFrame, key: str = "id") -> DataFram
                       (final != F.col("status")).alias("changed"))
 
 
+def decision_periods(updates: DataFrame, path: str) -> DataFrame:
+    """Merge each application's updates into periods with the same status, null being one too.
+
+    Of updates decided at the same moment, the one with the largest update_id counts. A period
+    lasts until the next one starts (`valid_to`, null for the last). The starts are written to
+    `path`, as three steps use them. All of them are as-of joins, so an application with very
+    many updates is spread over tasks.
+    """
+    key = ["application_id"]
+    counted = latest_per_key(updates, ["application_id", "decided_at"], ["update_id"], ["status"])
+    counted = counted.select("application_id", "decided_at", "status", F.lit(True).alias("_there"))
+    before = counted.select("application_id", F.col("decided_at").alias("_since"), F.col("status").alias("_status"), F.col("_there").alias("_follows"))
+    seen = as_of_join(counted, before, key, "decided_at", "_since", ["_status", "_follows"], strict=True)
+    seen = seen.withColumn("_starts", F.col("_follows").isNull() | ~F.col("status").eqNullSafe(F.col("_status")))
+    seen.select("application_id", "decided_at", "status", "_starts").write.parquet(path)
+    seen = updates.sparkSession.read.parquet(path)
+    starts = seen.where("_starts").select("application_id", F.col("decided_at").alias("valid_from"), "status")
+    sizes = as_of_join(seen.select("application_id", "decided_at"), starts.select("application_id", "valid_from"), key, "decided_at",
+                       "valid_from", ["valid_from"]).groupBy("application_id", "valid_from").agg(F.count(F.lit(1)).alias("updates"))
+    ends = starts.select("application_id", F.col("valid_from").alias("valid_to"))
+    periods = as_of_join(starts, ends, key, "valid_from", "valid_to", ["valid_to"], following=True, strict=True)
+    return periods.join(sizes, ["application_id", "valid_from"]).select("application_id", "valid_from", "valid_to", "status", "updates")
+
+
 def upsert_by_key(store: DataFrame, batch: DataFrame, key: str = "id",
                   batch_order: Sequence[str] = ("file_name", "line_no"),
                   columns: Sequence[str] | None = None) -> DataFrame:

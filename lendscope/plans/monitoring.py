@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.expressions import utc_month
+from lendscope.functions.expressions import trimmed, utc_month
 from lendscope.operators import evaluation as ev
 from lendscope.operators.drift import SHARE_FLOOR, stability_term
 from lendscope.operators.versions import latest_rows
@@ -353,7 +353,7 @@ def group_error_rates(spark: SparkSession, root: str) -> DataFrame:
     Group values are compared without outer spaces and case; missing and empty ones are
     one group, null.
     """
-    tidy = lambda c: F.nullif(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")), F.lit(""))
+    tidy = lambda c: F.nullif(F.lower(trimmed(c)), F.lit(""))
     groups = F.array(*[F.struct(F.lit(c).alias("attribute"), tidy(F.col(c)).alias("group_value")) for c in FAIRNESS_ATTRIBUTES])
     rows = _applied_scores(spark, root, FAIRNESS_ATTRIBUTES).select("model_version", "label", "predicted", F.inline(groups))
     share = lambda of, among: F.try_divide(F.sum((of & among).cast("int")), F.sum(among.cast("int")))
