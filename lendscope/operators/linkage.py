@@ -82,8 +82,8 @@ def learn_weights(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -
     return LinkageModel(np.log(chances[0] / chances[1]), float(np.log(share / (1 - share))))
 
 
-def candidate_pairs(arrivals: DataFrame, store: DataFrame, key: str) -> DataFrame:
-    """Rows (arrival_id, stored_id, copies, levels) for pairs that share a blocking key.
+def candidate_pairs(arrivals: DataFrame, store: DataFrame, key: str, keys: Sequence[Sequence[str]] = KEYS) -> DataFrame:
+    """Rows (arrival_id, stored_id, copies, levels) for pairs that share one of the blocking `keys`.
 
     Stored records with equal details count as one with several `copies`, so a form sent in very
     often adds one pair per arrival. A pair that shares several keys comes once.
@@ -92,29 +92,31 @@ def candidate_pairs(arrivals: DataFrame, store: DataFrame, key: str) -> DataFram
     details = F.struct(*[F.col(c).cast("double").alias(c) if c in NUMBERS else F.nullif(F.lower(trimmed(c)), F.lit("")).alias(c)
                          for c in columns])
     # Missing details are part of a key: what was missing in the original is missing again.
-    keys = F.array(*[F.xxhash64(F.lit(i), *[F.coalesce(F.col(f"details.{c}").cast("string"), F.lit("")) for c in columns_]).alias(f"key{i}")
-                     for i, columns_ in enumerate(KEYS)])
+    blocks = F.array(*[F.xxhash64(F.lit(i), *[F.coalesce(F.col(f"details.{c}").cast("string"), F.lit("")) for c in parts])
+                       for i, parts in enumerate(keys)])
     known = store.select(key, details.alias("details")).groupBy("details").agg(F.min(key).alias("stored_id"), F.count(F.lit(1)).alias("copies"))
-    known = known.select("stored_id", "copies", F.col("details").alias("known"), keys.alias("known_keys"))
+    known = known.select("stored_id", "copies", F.col("details").alias("known"), blocks.alias("known_keys"))
     known = known.select("*", F.posexplode("known_keys").alias("shared", "block"))
     sent = arrivals.select(F.col(key).alias("arrival_id"), details.alias("details"))
-    sent = sent.select("arrival_id", F.col("details").alias("sent"), keys.alias("sent_keys"))
+    sent = sent.select("arrival_id", F.col("details").alias("sent"), blocks.alias("sent_keys"))
     sent = sent.select("*", F.posexplode("sent_keys").alias("shared", "block"))
     first_shared = F.array_position(F.zip_with("sent_keys", "known_keys", lambda x, y: x == y), True) - 1
     return sent.join(known, ["shared", "block"]).where(first_shared == F.col("shared")).select(
         "arrival_id", "stored_id", "copies", agreement("sent", "known").alias("levels"))
 
 
-def link_records(arrivals: DataFrame, store: DataFrame, path: str, key: str = "id", least: float = 0.5) -> DataFrame:
+def link_records(arrivals: DataFrame, store: DataFrame, path: str, key: str = "id", least: float = 0.5,
+                 keys: Sequence[Sequence[str]] = KEYS) -> DataFrame:
     """The stored record that each arrival most probably repeats: `arrival_id`, `matched_id`, `p_match`.
 
     Both tables have `key`, with one row per value, and the application's details. An arrival has
     one original at most, so probabilities of its candidates add up to 1 at most; two stored
     records with the same details get half each. Both columns are null if none reaches `least`.
     Of equally probable records the one with the smallest id is taken. The candidate pairs are
-    written to `path`.
+    written to `path`. The `keys` decide which changes can be found and how many pairs are compared:
+    give a larger store keys of more details, so that few records share one by chance.
     """
-    candidate_pairs(arrivals, store, key).write.parquet(path)
+    candidate_pairs(arrivals, store, key, keys).write.parquet(path)
     pairs = arrivals.sparkSession.read.parquet(path)
     # At most 4 ** 9 patterns, however many pairs there are.
     found = pairs.groupBy("levels").agg(F.count(F.lit(1)).alias("n")).collect()
