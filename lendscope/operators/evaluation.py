@@ -172,18 +172,19 @@ def holdout_quality(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def score_curve(rows: DataFrame, group: Sequence[str], label: str = "label",
-                score: str = "score", buckets: int = CURVE_BUCKETS) -> DataFrame:
+                score: str = "score", buckets: int = CURVE_BUCKETS, weight: str | None = None) -> DataFrame:
     """Cumulative counts at every distinct score, scores descending, per group.
 
+    With `weight`, each row stands for that many.
+
     Returns group, score, pos and neg (rows at that score), tp and fp (rows with
     score >= it), and the group's totals P and N. Running sums use a two-level
     prefix: suffix sums over at most `buckets` score ranges per group, then a window
     within each range, so a group's distinct scores are spread over many tasks.
     """
     group = list(group)
-    pts = rows.groupBy(*group, F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).cast("long").alias("pos"),
-        F.count_if(F.col(label) == 0).cast("long").alias("neg"))
+    count = lambda c: F.sum(F.when(F.col(label) == c, F.col(weight) if weight else F.lit(1)).otherwise(0)).cast("long")
+    pts = rows.groupBy(*group, F.col(score).alias("score")).agg(count(1).alias("pos"), count(0).alias("neg"))
     # atan maps any real score monotonically into (-pi/2, pi/2), so fixed buckets keep
     # score order without a per-group range (and without joining one back).
     unit = F.atan(F.col("score")) / F.lit(math.pi) + F.lit(0.5)

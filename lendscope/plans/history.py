@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.expressions import safe_div, utc_date, utc_month
 from lendscope.functions.quantiles import approx_quantiles
 from lendscope.operators import versions
+from lendscope.operators.summaries import daily_summaries, summarise_spans
 from lendscope.session import scratch_path
 from lendscope.sources.sinks import publish_version
 from lendscope.sources.tables import read_applications, read_table
@@ -244,3 +245,17 @@ SELECT {_band_sql('credit_score', CREDIT_SCORE_BANDS, False)} AS credit_band,
        (count(*) FILTER (WHERE status = 1))::DOUBLE / count(*) AS denial_rate
 FROM cur GROUP BY 1, 2
 """
+
+
+def rolling_arrival_summary(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Volume, distinct applications, median income and high loan amounts of the `days` days ending with each day.
+
+    The applications are read once, to save a summary per day. Every span is answered from these.
+    """
+    arrived = read_applications(spark, root).select("id", "received_at", "income", "loan_amount").dropDuplicates(["id", "received_at"])
+    path = scratch_path(spark, "daily_arrivals")
+    daily_summaries(arrived, "received_at", "id", ["income", "loan_amount"]).write.partitionBy("day").parquet(path)
+    summaries = spark.read.parquet(path)
+    spans = summaries.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day"))
+    answers = summarise_spans(summaries, spans, {"median_income": ("income", 0.5), "p90_loan_amount": ("loan_amount", 0.9)})
+    return answers.withColumnRenamed("last_day", "day").drop("first_day")

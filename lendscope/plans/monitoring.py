@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import trimmed, utc_month
 from lendscope.operators import evaluation as ev
+from lendscope.operators.comparison import compare_versions
 from lendscope.operators.drift import SHARE_FLOOR, stability_term
 from lendscope.operators.versions import latest_rows
 from lendscope.sources.tables import read_applications, read_table
@@ -95,6 +96,11 @@ def monthly_score_monitor(spark: SparkSession, root: str) -> DataFrame:
     ]).select(*keys, "rows", "mean_score", "denial_rate", "accuracy", "roc_auc")
 
 
+def champion_challenger_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one deployed model ranks the same applications better than another, and how sure that is."""
+    return compare_versions(ev.evaluation_rows(_scores(spark, root)))
+
+
 # ---- SQL oracles (DuckDB) ---------------------------------------------------------
 
 EVAL_CTE = """
@@ -378,3 +384,28 @@ SELECT model_version, attribute, nullif(lower(trim(v)), '') AS group_value, coun
        avg(1 - predicted) FILTER (WHERE actual_status = 1) AS missed_denial_rate
 FROM long GROUP BY ALL
 """
+
+CHAMPION_CHALLENGER_TEST_SQL = f"""
+WITH {EVAL_CTE},
+p AS (SELECT a.model_version AS version_a, b.model_version AS version_b, a.application_id AS app, a.label, a.label <> b.label AS conflicts,
+             a.score AS sa, b.score AS sb
+      FROM e a JOIN e b ON a.application_id = b.application_id AND a.model_version < b.model_version),
+s AS (SELECT version_a, version_b, app, label, side, CASE side WHEN 'a' THEN sa ELSE sb END AS score
+      FROM p, (VALUES ('a'), ('b')) v(side) WHERE NOT conflicts),
+r AS (SELECT *, count(*) FILTER (WHERE label = 0) OVER below AS neg_upto, count(*) FILTER (WHERE label = 1) OVER below AS pos_upto,
+             count(*) FILTER (WHERE label = 0) OVER here AS neg_here, count(*) FILTER (WHERE label = 1) OVER here AS pos_here,
+             count(*) FILTER (WHERE label = 0) OVER every AS n, count(*) FILTER (WHERE label = 1) OVER every AS p
+      FROM s WINDOW below AS (PARTITION BY version_a, version_b, side ORDER BY score RANGE UNBOUNDED PRECEDING),
+                    here AS (PARTITION BY version_a, version_b, side, score), every AS (PARTITION BY version_a, version_b, side)),
+w AS (SELECT version_a, version_b, app, label, side,
+             CASE WHEN label = 1 THEN (neg_upto - neg_here / 2) / nullif(n, 0) ELSE (p - pos_upto + pos_here / 2) / nullif(p, 0) END AS win FROM r),
+g AS (SELECT x.version_a, x.version_b, x.label, x.win AS a, y.win AS b FROM w x JOIN w y USING (version_a, version_b, app)
+      WHERE x.side = 'a' AND y.side = 'b'),
+v AS (SELECT version_a, version_b, avg(a) FILTER (WHERE label = 1) AS auc_a, avg(b) FILTER (WHERE label = 1) AS auc_b,
+             sqrt(var_samp(b - a) FILTER (WHERE label = 1) / count(*) FILTER (WHERE label = 1)
+                  + var_samp(b - a) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 0)) AS std_error
+      FROM g GROUP BY 1, 2),
+n AS (SELECT version_a, version_b, count(*) FILTER (WHERE NOT conflicts)::BIGINT AS applications, count(*) FILTER (WHERE conflicts)::BIGINT AS conflicting
+      FROM p GROUP BY 1, 2)
+SELECT version_a, version_b, applications, conflicting, auc_a, auc_b, auc_b - auc_a AS auc_gain, std_error FROM n LEFT JOIN v USING (version_a, version_b)
+"""
