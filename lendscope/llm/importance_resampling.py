@@ -67,12 +67,13 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, mos
     to draw, by default the part of the labelled ones that is good. Returns one row per input
     row: `doc_id`, `log_weight`, `sample_key` (with the noise) and `kept`. Null and empty
     texts have weight 1. Rows with the same key at the edge of the sample are kept together.
-    Without any good label all weights are 1, and the draw is uniform.
+    Without any label all documents are drawn. If none of the labelled ones is good, none is.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     if share is None:
-        share = known.agg(F.avg(good.cast("double"))).first()[0] or 1.0
+        share = known.agg(F.avg(good.cast("double"))).first()[0]
+        share = 1.0 if share is None else share
     target = (known.where(good).select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).withColumnRenamed("doc_id", "good_id"))
     marked = docs.join(F.broadcast(target), docs["doc_id"] == F.col("good_id"), "left").select(
@@ -95,4 +96,5 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, mos
     cut = values_at_ranks(rows, [], "sample_key", [("cut", 1 - share, lambda n: F.greatest(
         F.lit(1), n - F.round(n * F.lit(share)) + 1).cast("long"))])
     edge = cut.first()
-    return rows.withColumn("kept", F.col("sample_key") >= F.lit(edge["cut"] if edge else 0.0))
+    # No value has the rank after the last: then nothing is drawn.
+    return rows.withColumn("kept", F.coalesce(F.col("sample_key") >= F.lit(edge["cut"] if edge else None).cast("double"), F.lit(False)))

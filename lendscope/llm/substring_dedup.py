@@ -11,6 +11,10 @@ share an anchor. Anchors that occur once in the corpus rule their strings out. F
 the text of the strings they stand for is gathered by anchor. A stretch of text equal to an
 earlier one is repeated as a whole; suffixes are sorted only where stretches differ, at the
 edges of repeated passages. The repeated ranges then go back to the documents.
+
+A passage that very many documents hold in different surroundings gives its anchors as many
+different stretches. From `BUSY` occurrences on, an anchor's strings are therefore gathered by
+a 128-bit digest of the whole string instead, so that only equal strings meet.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from lendscope.llm.key_counts import count_keys, dense_places, range_of, sharded
 DEPTH, GRAM = 100, 32
 #: Strings whose anchors are found at a time, and bits that hold a place among them.
 PIECE, PLACE = 1 << 19, np.uint64(20)
+#: Occurrences from which on an anchor's strings meet by digest, and bytes of text whose suffixes are sorted at a time.
+BUSY, SORTED = 1 << 15, 1 << 22
 #: Order of documents without an id: after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -86,41 +92,77 @@ def anchor_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(place, minlength=len(keys))
 
 
-ENTRIES = {"key": pa.uint64(), "id": pa.int64(), "hash": pa.int64(), "document": pa.int64(), "start": pa.int64(),
-           "size": pa.int64(), "sent": pa.int64()}
+def string_digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Two 64-bit hashes of the DEPTH bytes from each start on."""
+    at = np.append(np.arange(0, DEPTH - 8, 8), DEPTH - 8)
+    salt = scramble(np.arange(1, 2 * len(at) + 1, dtype=np.uint64)).reshape(2, -1)
+    found = [np.zeros((0, 2), np.uint64)]
+    for own in np.array_split(starts, len(starts) // (1 << 16) + 1):
+        words = np.ascontiguousarray(data[own[:, None, None] + at[:, None] + np.arange(8)]).view("<u8")[:, :, 0]
+        mixed = scramble(words + salt[0])
+        found.append(np.stack([scramble(mixed.sum(1)), (mixed * (salt[1] | np.uint64(1))).sum(1)], 1))
+    return np.concatenate(found)
+
+
+ENTRIES = {"key": pa.uint64(), "id": pa.int64(), "hash": pa.int64(), "start": pa.int64(), "size": pa.int64(), "sent": pa.int64()}
 STRETCHES = "range int, from_shard int, data binary, " + ", ".join(f"{name} binary" for name in ENTRIES)
 
 
-def repeated_stretches(table: pa.Table, answers: pa.Table, ranges: int) -> pa.Table:
+def repeated_stretches(table: pa.Table, answers: pa.Table, ranges: int, busy: int) -> pa.Table:
     """Text around each anchor that the corpus holds more than once, by range of anchors.
 
-    A stretch that the shard has before, byte for byte, is known to be repeated and goes
-    without its text.
+    A stretch that the shard has before, byte for byte, is known to be repeated: it goes without
+    its text and to no particular range. Of busy anchors, the digest of each string goes.
     """
     if not table.num_rows:
         return pa.table({name: pa.array([], pa.int32() if i < 2 else pa.binary()) for i, name in enumerate(["range", "from_shard", "data", *ENTRIES])})
-    shard = Shard(table)
+    shard, number = Shard(table), table["shard"][0].as_py()
     key, first, last = anchors(shard.data, shard.bounds)
-    several = totals_of(answers)[dense_places(key)[1]] > 1
-    key, first, last = key[several], first[several], last[several]
-    text, seen, sent = shard.data.tobytes(), set(), np.zeros(len(key), np.int64)
+    total = totals_of(answers)[dense_places(key)[1]]
+    several = total > 1
+    key, first, last, total = key[several], first[several], last[several], total[several]
+    text, seen, new = shard.data.tobytes(), set(), np.zeros(len(key), np.bool_)
     for i, (a, b) in enumerate(zip(first.tolist(), (last + DEPTH).tolist())):
         stretch = text[a:b]
         if stretch not in seen:
             seen.add(stretch)
-            sent[i] = b - a
+            new[i] = True
     del seen
-    document = np.searchsorted(shard.bounds, first, "right") - 1
-    fields = {"key": key, "id": shard.ids[document], "hash": shard.hashes[document], "document": document,
-              "start": first, "size": last + DEPTH - first, "sent": sent}
-    order = np.argsort(range_of(key, ranges), kind="stable")
-    cuts = np.searchsorted(range_of(key, ranges)[order], np.arange(ranges + 1))
+    whole, split = new & (total <= busy), new & (total > busy)
+    width = last[split] - first[split] + 1
+    strings = np.repeat(first[split] - np.cumsum(width) + width, width) + np.arange(width.sum())
+    digests = string_digests(shard.data, strings)
+    _, earliest = np.unique(digests, axis=0, return_index=True)
+    again = np.ones(len(strings), np.bool_)
+    again[earliest] = False
+    strings_, digests = strings[~again], digests[~again]
+    known = joined_ranges(np.concatenate([first[~new], strings[again]]), np.concatenate([last[~new], strings[again]]) + DEPTH)
+
+    start = np.concatenate([first[whole], strings_, known[0]])
+    size = np.concatenate([last[whole] - first[whole] + DEPTH, np.full(len(strings_), DEPTH), known[1] - known[0]])
+    sent = np.concatenate([size[:whole.sum()], np.full(len(strings_), 8), np.zeros(len(known[0]), np.int64)])
+    at = np.concatenate([first[whole], len(text) + 8 * np.arange(len(strings_)), known[0]])
+    text += digests[:, 1].tobytes()
+    document = np.searchsorted(shard.bounds, start, "right") - 1
+    fields = {"key": np.concatenate([key[whole], digests[:, 0], np.zeros(len(known[0]), np.uint64)]), "id": shard.ids[document],
+              "hash": shard.hashes[document], "start": start, "size": size, "sent": sent}
+    to = np.where(sent > 0, range_of(fields["key"], ranges).astype(np.int64), number % ranges)
+    order = np.argsort(to, kind="stable")
+    cuts = np.searchsorted(to[order], np.arange(ranges + 1))
     rows = [(i, order[a:b]) for i, (a, b) in enumerate(pairwise(cuts)) if a < b]
-    columns = {"range": pa.array([i for i, _ in rows], pa.int32()), "from_shard": pa.array([table["shard"][0].as_py()] * len(rows), pa.int32()),
-               "data": pa.array([b"".join([text[a:a + n] for a, n in zip(first[own].tolist(), sent[own].tolist()) if n]) for _, own in rows], pa.binary())}
+    columns = {"range": pa.array([i for i, _ in rows], pa.int32()), "from_shard": pa.array([number] * len(rows), pa.int32()),
+               "data": pa.array([b"".join([text[a:a + n] for a, n in zip(at[own].tolist(), sent[own].tolist()) if n]) for _, own in rows], pa.binary())}
     return pa.table(columns | {name: pa.array([fields[name][own].tobytes() for _, own in rows], pa.binary()) for name in ENTRIES})
 
 
+def joined_ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of bytes in order, those that touch or overlap made one."""
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.append(True, start[1:] > end[:-1])[:len(start)])
+    return start[first], end[np.append(first[1:], len(start)) - 1] if len(first) else end
+
+
 def longest_previous(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each start, ascending, the longest string there, up to DEPTH bytes, that an earlier start has too.
 
@@ -164,16 +206,19 @@ def repeated_ranges(asked: pa.Table) -> pa.Table:
     at = np.cumsum(column["sent"]) - column["sent"]
     repeated = column["sent"] == 0
     order = np.lexsort((column["start"], column["hash"], column["id"]))
-    seen: dict[bytes, int] = {}
+    seen: set[tuple[int, bytes]] = set()
     for i in order[~repeated[order]].tolist():
-        stretch = text[at[i]:at[i] + column["sent"][i]]
+        stretch = column["key"][i], text[at[i]:at[i] + column["sent"][i]]
         repeated[i] = stretch in seen
-        seen.setdefault(stretch, i)
-    unlike = order[~repeated[order]]
-    _, place, several = np.unique(column["key"][unlike], return_inverse=True, return_counts=True)
-    unlike = unlike[several[place] > 1]
+        seen.add(stretch)
+    del seen
     found = [(shard[repeated], column["start"][repeated], column["start"][repeated] + column["size"][repeated])]
-    if len(unlike):
+    left = order[~repeated[order] & (column["sent"][order] >= DEPTH)]
+    _, place, several = np.unique(column["key"][left], return_inverse=True, return_counts=True)
+    # Anchors are sorted a few at a time; strings of different anchors are never equal.
+    turn = (np.cumsum(np.bincount(place, column["sent"][left] * (several[place] > 1), len(several))) // SORTED)[place]
+    for part in np.unique(turn[several[place] > 1]):
+        unlike = left[(turn == part) & (several[place] > 1)]
         size = column["sent"][unlike]
         joined = np.frombuffer(b"".join([text[at[i]:at[i] + column["sent"][i]] for i in unlike.tolist()]), np.uint8)
         begin = np.cumsum(size) - size
@@ -228,20 +273,21 @@ def without_ranges(table: pa.Table, found: pa.Table) -> pa.Table:
     return pa.table({"doc_id": table["doc_id"]} | {name: pa.chunked_array([c.take(rows)]) for name, c in columns.items()})
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, busy: int = BUSY) -> DataFrame:
     """Documents without the byte strings that occur earlier in the corpus.
 
     `docs` has `doc_id` (whole numbers) and `text` (null: empty); other columns are ignored.
     Returns one row per input row: `doc_id`, `n_bytes`, `kept` (the remaining bytes, end to
     end; a cut may fall within a character) and the removed runs as `span_starts` and
     `span_lengths`. Rows without an id come after all others, in order of a hash of their
-    text. Rows equal in id and text are one document and get the same result.
+    text. Rows equal in id and text are one document and get the same result. `busy` changes how
+    strings meet, not the result.
     """
     shards, n = sharded(docs)
     answers = count_keys(shards, n, anchor_counts)
 
     def stretches(table: pa.Table, found: pa.Table) -> pa.Table:
-        return repeated_stretches(table, found, n)
+        return repeated_stretches(table, found, n, busy)
 
     ranges = (shards.groupBy("shard").cogroup(answers.groupBy("to_shard")).applyInArrow(stretches, STRETCHES)
               .groupBy("range").applyInArrow(repeated_ranges, "to_shard int, starts binary, ends binary"))
