@@ -7,6 +7,11 @@ and cut into one range per bucket, as arrays. A bucket adds up what all shards s
 answers each with the totals in the order it asked. A key that every document holds arrives
 once per shard, so no key is hot.
 
+Were every shard to write to every range, messages would grow with the square of the corpus.
+So a shard writes to `FAN` ranges at most. In a larger corpus these are coarse, and the messages
+of `FAN` shards for one coarse range first meet in a relay. It merges them, passes them on to the
+finer ranges and hands the answers back. Twice the text then takes twice the messages.
+
 The shards are one shuffle of the text. Every operator step that reads them again within
 the same query reuses that shuffle.
 """
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text per shard.
 SHARD_BYTES = 12 << 20
+#: Ranges that a shard or relay writes to at most. With one step of relays, this does for FAN * FAN shards.
+FAN = 4096
 
 
 def sharded(docs: DataFrame, *extra: str) -> tuple[DataFrame, int]:
@@ -53,7 +60,28 @@ def unpack_counts(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
-def count_keys(shards: DataFrame, n: int, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def messages(sender: int, keys: np.ndarray, counts: np.ndarray, ranges: int, first: int, last: int) -> pa.Table:
+    """Ascending keys and their counts by range, for the ranges from `first` to before `last`; the first is never left out."""
+    cuts = np.searchsorted(range_of(keys, ranges), np.arange(first, last + 1))
+    parts = [(first + i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b or not i]
+    return pa.table({"from_shard": pa.array([sender] * len(parts), pa.int32()),
+                     "range": pa.array([i for i, _, _ in parts], pa.int32()),
+                     "keys": pa.array([pack_keys(keys[a:b]) for _, a, b in parts], pa.binary()),
+                     "counts": pa.array([pack_counts(counts[a:b]) for _, a, b in parts], pa.binary())})
+
+
+def read_messages(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some messages, their total counts, each sent key's place, and where each message ends."""
+    keys = [unpack_keys(k.as_py()) for k in asked["keys"]]
+    distinct, place = dense_places(np.concatenate(keys))
+    counts = np.concatenate([unpack_counts(c.as_py()) for c in asked["counts"]])
+    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64), place, np.cumsum([0, *map(len, keys)])
+
+
+MESSAGES, ANSWERS = "from_shard int, range int, keys binary, counts binary", "to_shard int, range int, totals binary"
+
+
+def count_keys(shards: DataFrame, n: int, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], fan: int | None = None) -> DataFrame:
     """Total count of each shard's keys: rows (to_shard, range, totals).
 
     `keys_of` turns a shard into its distinct keys, ascending, and their counts there. The
@@ -61,30 +89,41 @@ def count_keys(shards: DataFrame, n: int, keys_of: Callable[[pa.Table], tuple[np
     of range 0, be it empty. Each range also sends to shard -1 how many odd keys it counted
     and how often.
     """
+    fan = fan or FAN
+    wide = min(n, fan)
+    finer = -(-n // wide)  # ranges in each that a shard writes to, and groups of shards
 
     def ask(shard: pa.Table) -> pa.Table:
-        keys, counts = keys_of(shard)
-        cuts = np.searchsorted(range_of(keys, n), np.arange(n + 1))
-        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b or not i]
-        return pa.table({"from_shard": pa.array([shard["shard"][0].as_py()] * len(parts), pa.int32()),
-                         "range": pa.array([i for i, _, _ in parts], pa.int32()),
-                         "keys": pa.array([pack_keys(keys[a:b]) for _, a, b in parts], pa.binary()),
-                         "counts": pa.array([pack_counts(counts[a:b]) for _, a, b in parts], pa.binary())})
+        return messages(shard["shard"][0].as_py(), *keys_of(shard), wide, 0, wide)
+
+    def relay(asked: pa.Table) -> pa.Table:
+        keys, counts, _, _ = read_messages(asked)
+        first = asked["range"][0].as_py() * finer
+        return messages(asked["from_shard"][0].as_py() // fan, keys, counts, wide * finer, first, first + finer)
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [unpack_keys(k.as_py()) for k in asked["keys"]]
-        ends = np.cumsum([0, *map(len, keys)])
-        distinct, place = dense_places(np.concatenate(keys))
-        counts = np.concatenate([unpack_counts(c.as_py()) for c in asked["counts"]])
-        by_key = np.bincount(place, counts).astype(np.int64)
-        totals, odd = by_key[place], by_key[distinct & np.uint64(1) == 1]
+        keys, counts, place, ends = read_messages(asked)
+        totals, odd = counts[place], counts[keys & np.uint64(1) == 1]
         packed = [pack_counts(totals[a:b]) for a, b in zip(ends, ends[1:])]
         return pa.table({"to_shard": pa.array([*asked["from_shard"].to_pylist(), -1], pa.int32()),
                          "range": pa.array([asked["range"][0].as_py()] * (len(packed) + 1), pa.int32()),
                          "totals": pa.array([*packed, pack_counts(np.array([(odd > 0).sum(), odd.sum()]))], pa.binary())})
 
-    return (shards.groupBy("shard").applyInArrow(ask, "from_shard int, range int, keys binary, counts binary")
-            .groupBy("range").applyInArrow(answer, "to_shard int, range int, totals binary")
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        if not asked.num_rows:  # what goes to shard -1
+            return answers.select(["to_shard", "range", "totals"])
+        _, _, place, ends = read_messages(asked)
+        totals = totals_of(answers)[place]
+        return pa.table({"to_shard": asked["from_shard"], "range": asked["range"],
+                         "totals": pa.array([pack_counts(totals[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())})
+
+    asked = shards.groupBy("shard").applyInArrow(ask, MESSAGES)
+    if finer == 1:
+        return asked.groupBy("range").applyInArrow(answer, ANSWERS).repartition(n, "to_shard")
+    asked = asked.withColumn("group", F.floor(F.col("from_shard") / fan).cast("int"))
+    answers = asked.groupBy("group", "range").applyInArrow(relay, MESSAGES).groupBy("range").applyInArrow(answer, ANSWERS)
+    answers = answers.withColumn("coarse", F.floor(F.col("range") / finer).cast("int"))
+    return (asked.groupBy("group", "range").cogroup(answers.groupBy("to_shard", "coarse")).applyInArrow(hand_back, ANSWERS)
             .repartition(n, "to_shard"))
 
 
