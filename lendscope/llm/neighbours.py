@@ -2,13 +2,14 @@
 
 Vectors are projected to a few dimensions with random normal weights. The normal law is
 2-stable: the squared distance of two projections is their squared true distance times a
-chi-square variable with one degree of freedom per dimension. A kd-tree over the projections
-hands out candidates in order of projected distance, and each is measured on the original
-vectors. Once everything still to come lies so far out that a neighbour closer than the
-current k-th would project there with a probability of at most `miss`, the search stops.
-
-All rows are indexed, in blocks of bounded size with one tree each; all queries visit each
-block in chunks of bounded size. The best k of all blocks are the answer.
+chi-square variable with one degree of freedom per dimension. Candidates are measured on the
+original vectors in order of projected distance. Once the next one lies so far out that a
+neighbour closer than the current k-th would project there with a probability of at most
+`miss`, the search stops.
+
+One kd-tree over the projections splits all rows into cells. A query first searches its own
+cell, which tells how far its k-th neighbour is at most. It then visits only those other cells
+whose bounding box the same test doesn't rule out.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows per tree, queries per visit, points per leaf and projected dimensions (even).
-ROWS, QUERIES, LEAF, DIMENSIONS = 2048, 8192, 32, 8
+from lendscope.session import ship_package
+
+#: Rows per block, queries per visit and projected dimensions (even).
+ROWS, QUERIES, DIMENSIONS = 4096, 16_384, 12
+#: Most levels of the tree, and points per cell that it is fitted on. Larger cells are cut into blocks.
+LEVELS, FIT = 11, 16
 
 
 def chi_square_quantile(dimensions: int, p: float) -> float:
@@ -36,56 +41,75 @@ def chi_square_quantile(dimensions: int, p: float) -> float:
     return high
 
 
-def leaves(points: np.ndarray) -> list[np.ndarray]:
-    """Leaves of a kd-tree: rows split at the median of their widest dimension until few are left."""
-    open_, done = [np.arange(len(points))], []
-    while open_:
-        rows = open_.pop()
-        if len(rows) <= LEAF:
-            done.append(rows)
-            continue
-        widest = np.ptp(points[rows], axis=0).argmax()
-        order = rows[np.argpartition(points[rows, widest], len(rows) // 2)]
-        open_ += [order[:len(rows) // 2], order[len(rows) // 2:]]
-    return done
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of lists of equal length as rows of a matrix."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def project(vectors: pa.Array) -> np.ndarray:
+    """Projections of vectors of any length; vectors of one length share their random weights."""
+    points, lengths = np.zeros((len(vectors), DIMENSIONS)), vectors.value_lengths().to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths).tolist():
+        own = lengths == length
+        points[own] = matrix(vectors.filter(pa.array(own))) @ np.random.default_rng(7).standard_normal((length, DIMENSIONS))
+    return points
+
 
+class CellTree:
+    """Balanced kd-tree of `2 ** levels` cells, each node split at the median of its widest dimension."""
 
-class ProjectedIndex:
-    """Search tree over the distinct vectors of one block."""
+    def __init__(self, points: np.ndarray, levels: int):
+        self.levels = levels
+        self.widest, self.cut = np.zeros(2 ** levels - 1, np.int64), np.zeros(2 ** levels - 1)
+        members = [np.arange(len(points))]
+        for node in range(len(self.cut)):
+            own = points[members[node]]
+            if len(own):
+                self.widest[node] = np.ptp(own, axis=0).argmax()
+                self.cut[node] = np.median(own[:, self.widest[node]])
+            above = own[:, self.widest[node]] > self.cut[node]
+            members += [members[node][~above], members[node][above]]
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, miss: float):
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), np.int64)
+        for _ in range(self.levels):
+            node = 2 * node + 1 + (points[np.arange(len(points)), self.widest[node]] > self.cut[node])
+        return node - len(self.cut)
+
+
+class Block:
+    """The vectors of one block, ready to be searched for up to `k` neighbours."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray, k: int, miss: float):
+        # Of equal vectors, no more than the k + 1 smallest ids can matter to a query.
         packed = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
-        _, first, self.distinct = np.unique(packed, return_index=True, return_inverse=True)
-        self.ids, self.vectors = ids, vectors[first].astype(np.float64)
-        self.weights = np.random.default_rng(7).standard_normal((vectors.shape[1], DIMENSIONS))
-        points = self.vectors @ self.weights
-        self.leaves = leaves(points)
-        self.low = np.array([points[rows].min(0) for rows in self.leaves])
-        self.high = np.array([points[rows].max(0) for rows in self.leaves])
+        same = np.unique(packed, return_inverse=True)[1]
+        order = np.lexsort((ids, same))
+        first = np.flatnonzero(np.diff(same[order], prepend=-1))
+        copies = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+        kept = order[copies <= k]
+        self.ids, self.vectors, self.points, self.k = ids[kept], vectors[kept], points[kept], k
         self.reach = chi_square_quantile(DIMENSIONS, 1 - miss)
 
-    def search(self, own_id, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the k nearest rows found, but for rows with the query's own id."""
-        point = query @ self.weights
-        gap = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        gap = (gap ** 2).sum(1)
-        order = np.argsort(gap)
-        rows, distances, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
-        while at < len(order):
-            if len(distances) > k and gap[order[at]] >= self.reach * np.partition(distances, k)[k] ** 2:
-                break
-            more = np.concatenate([self.leaves[leaf] for leaf in order[at:at + step]])
+    def search(self, own_id: int, query: np.ndarray, point: np.ndarray, bound: float = math.inf) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and distances of the nearest rows found within `bound`, and how many rows were measured."""
+        gap = ((self.points - point) ** 2).sum(1)
+        order = np.flatnonzero((gap <= self.reach * bound ** 2) & (self.ids != own_id))
+        order = order[np.argsort(gap[order])]
+        rows, distances, step = np.zeros(0, np.int64), np.zeros(0), 4 * self.k
+        at = 0
+        while at < len(order) and gap[order[at]] <= self.reach * bound ** 2:
+            more = order[at:at + step]
             rows = np.append(rows, more)
             distances = np.append(distances, np.sqrt(((self.vectors[more] - query) ** 2).sum(axis=1)))
-            at += step
-        near = np.argsort(distances, kind="stable")
-        near = near[distances[near] <= distances[near[min(k, len(near) - 1)]]]
-        value = np.full(len(self.vectors), np.inf)
-        value[rows[near]] = distances[near]
-        members = np.flatnonzero((value[self.distinct] < np.inf) & (self.ids != own_id))
-        score = value[self.distinct[members]]
-        best = np.lexsort((self.ids[members], score))[:k]
-        return self.ids[members[best]], score[best]
+            best = np.lexsort((self.ids[rows], distances))[:self.k]
+            rows, distances = rows[best], distances[best]
+            if len(rows) == self.k:
+                bound = min(bound, distances[-1])
+            at += len(more)
+            step *= 2
+        return self.ids[rows], distances, at
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -96,7 +120,7 @@ def usable(vectors: DataFrame) -> DataFrame:
         & ~F.exists("embedding", bad) & F.exists("embedding", lambda x: x != 0))
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, miss: float = 0.02) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, miss: float = 0.1) -> DataFrame:
     """The k nearest rows of `vectors` found for each row of `queries` (both `vec_id`, `embedding`).
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the Euclidean distance of the
@@ -104,30 +128,75 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, miss
     null, zero, or hold a null or non-finite component take no part, as query or candidate.
     Rows with the query's id are never its neighbours, nor are vectors of another length.
     Repeated query rows count once. With fewer than k candidates all are returned.
+
+    The tree is fitted on a sample of about `FIT` points per cell, at most `FIT * 2 ** LEVELS`; every row is indexed.
     """
-    rows = usable(vectors)
-    blocks = max(1, math.ceil(rows.count() / ROWS))
-    dealt = rows.select("vec_id", "embedding", F.size("embedding").alias("length"), F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).alias("block"))
-    asked = usable(queries).distinct()
+    ship_package(vectors.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def projection(embeddings: pa.Array) -> pa.Array:
+        points = project(embeddings)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(points) + 1) * DIMENSIONS, pa.int32()), pa.array(points.ravel()))
+
+    rows = usable(vectors).withColumn("point", projection("embedding"))
+    total = usable(vectors).count()
+    levels = min(LEVELS, max(0, math.ceil(math.log2(max(total, 1) / ROWS))))
+    every = total // (FIT << levels) + 1
+    sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit("fit")), F.lit(every)) == 0).select("point").collect() if levels else []
+    tree = CellTree(np.array([r["point"] for r in sample]).reshape(-1, DIMENSIONS), levels)
+
+    @F.arrow_udf("int")
+    def cell(points: pa.Array) -> pa.Array:
+        return pa.array(tree.cells(matrix(points) if len(points) else np.zeros((0, DIMENSIONS))), pa.int32())
+
+    rows = rows.withColumn("cell", cell("point"))
+    # One row per cell: its size and the bounding box of its points.
+    sides = [f(F.get("point", F.lit(i))).alias(f"{name}{i}") for name, f in (("low", F.min), ("high", F.max)) for i in range(DIMENSIONS)]
+    found = {r["cell"]: r for r in rows.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), *sides).collect()}
+    blocks = [math.ceil(found[c]["n"] / ROWS) if c in found else 0 for c in range(2 ** levels)]
+    low, high = (np.array([[found[c][f"{name}{i}"] if c in found else math.inf for i in range(DIMENSIONS)] for c in range(2 ** levels)]) for name in ("low", "high"))
+    reach = chi_square_quantile(DIMENSIONS, 1 - miss)
+
+    @F.arrow_udf("array<int>")
+    def other_cells(points: pa.Array, own: pa.Array, bounds: pa.Array) -> pa.Array:
+        allowed = []
+        for point, cell, bound in zip(matrix(points) if len(points) else [], own.to_pylist(), bounds.to_pylist()):
+            gap = (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(1)
+            allowed.append([c for c in np.flatnonzero(gap <= reach * bound ** 2).tolist() if c != cell and blocks[c]])
+        return pa.array(allowed, pa.list_(pa.int32()))
+
+    in_cell = lambda c: F.element_at(F.lit(blocks), F.col(c) + 1)
+    asked = usable(queries).distinct().withColumn("point", projection("embedding"))
     chunks = max(1, math.ceil(asked.count() / QUERIES))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    dealt = dealt.withColumn("chunk", every(chunks))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    dealt = (rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), in_cell("cell")).cast("int"))
+             .withColumn("length", F.size("embedding")).withColumn("chunk", numbers(F.lit(chunks))))
     # New names throughout: both sides may stem from one table.
-    visits = (asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-              .withColumn("length", F.size("query")).withColumn("vector", F.xxhash64("query"))
-              .withColumn("chunk", F.pmod("vector", F.lit(chunks))).withColumn("block", every(blocks)))
-    place = ["block", "chunk", "length"]
-
-    def visit(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found: list[pd.DataFrame] = []
-        if len(candidates) and len(queries):
-            index = ProjectedIndex(candidates["vec_id"].to_numpy(), np.stack(candidates["embedding"]), miss)
-            for own_id, vector, query in zip(queries["query_id"], queries["vector"], queries["query"]):
-                ids, scores = index.search(own_id, query, k)
-                found.append(pd.DataFrame({"query_id": own_id, "vector": vector, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vector": [], "vec_id": [], "score": []})
-
-    near = dealt.groupBy(*place).cogroup(visits.groupBy(*place)).applyInPandas(
-        visit, "query_id long, vector long, vec_id long, score double")
+    asked = asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.col("point").alias("at"), cell("point").alias("own"),
+                         F.size("embedding").alias("length"), F.xxhash64("embedding").alias("vector"))
+    asked = asked.withColumn("chunk", F.pmod("vector", F.lit(chunks)).cast("int"))
+    place = ["cell", "block", "length", "chunk"]
+
+    def visit(candidates: pa.Table, queries: pa.Table) -> pa.Table:
+        parts = {"query_id": [np.zeros(0, np.int64)], "vector": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
+        if candidates.num_rows and queries.num_rows:
+            block = Block(candidates["vec_id"].to_numpy(), matrix(candidates["embedding"]), matrix(candidates["point"]), k, miss)
+            for own_id, vector, query, point, bound in zip(queries["query_id"].to_pylist(), queries["vector"].to_pylist(), matrix(queries["query"]),
+                                                           matrix(queries["at"]), queries["bound"].to_pylist()):
+                ids, scores, _ = block.search(own_id, query, point, bound)
+                for name, values in (("query_id", np.full(len(ids), own_id)), ("vector", np.full(len(ids), vector)), ("vec_id", ids), ("score", scores)):
+                    parts[name].append(values)
+        return pa.table({name: np.concatenate(values) for name, values in parts.items()})
+
+    def search(visits: DataFrame) -> DataFrame:
+        visits = visits.where(in_cell("cell") > 0).withColumn("block", numbers(in_cell("cell")))
+        return dealt.groupBy(*place).cogroup(visits.groupBy(*place)).applyInArrow(visit, "query_id long, vector long, vec_id long, score double")
+
     rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy("score", "vec_id"))
-    return near.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    near = search(asked.withColumn("cell", F.col("own")).withColumn("bound", F.lit(math.inf))).withColumn("rank", rank).where(F.col("rank") <= k)
+    if levels:
+        bounds = near.where(F.col("rank") == k).select("query_id", "vector", F.col("score").alias("bound"))
+        further = asked.join(bounds, ["query_id", "vector"], "left").withColumn("bound", F.coalesce("bound", F.lit(math.inf)))
+        further = further.withColumn("cell", F.explode(other_cells("at", "own", "bound")))
+        near = near.drop("rank").unionByName(search(further)).withColumn("rank", rank)
+    return near.select("query_id", "rank", "vec_id", "score").where(F.col("rank") <= k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,17 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents")).drop("key")
 
 
-def anonymised_documents(spark: SparkSession, root: str, secret: str = "rotate-me") -> DataFrame:
-    """All documents with personal data replaced by surrogates; pass a secret of your own."""
+#: Session setting with the key that surrogates are drawn from.
+SECRET = "spark.lendscope.surrogates.secret"
+
+
+def anonymised_documents(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    The key is `secret` or the session's setting `SECRET`. Without either a new one is drawn, and
+    another run gives other surrogates.
+    """
+    secret = secret or spark.conf.get(SECRET, None) or secrets.token_hex(32)
     return surrogates.replace_entities(read_table(spark, root, "documents"), secret)
 
 

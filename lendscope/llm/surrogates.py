@@ -1,7 +1,7 @@
 """Replace personal data in texts by surrogates of the same kind and form.
 
-Email addresses, phone and card numbers, IP addresses, access keys and names after a form of
-address are found by pattern. Each gets a replacement drawn from a keyed hash of its value:
+Email addresses, phone, card, account and social security numbers, IP addresses, access keys and
+names after a form of address are found by pattern. Each gets a replacement drawn from a keyed hash of its value:
 the same entity reads the same in every document, different entities stay different, and
 without the key nobody can tell which was which. Letters become letters and digits digits,
 punctuation and case stay, an address keeps its form, and a name keeps its script and the
@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.common import document_key, stored
 
-#: Forms of address, one part of a name (O'Neil, McDonald, Smith-Jones), and how issued keys start.
+#: Forms of address, one part of a name (O'Neil, McDonald, Smith-Jones), what may stand before it, and how issued keys start.
 TITLE = (r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Господин|Госпожа|Доктор|Профессор)")
 NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+(?!\.\p{L})"
+PARTICLE = r"(?:van|von|vom|zu|zur|der|den|ter|ten|de|del|della|di|da|dos|das|du|des|la|le|al|el|bin|ibn)"
 ISSUED = r"(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-)"
 #: Patterns by kind. None starts inside a word, and word parts are matched possessively, so
 #: that a very long word takes no more than one look.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
+    "ip6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+           r"|(?:(?:[0-9A-Fa-f]{1,4}:){2,6}|[Ff][CDEcde][0-9A-Fa-f]{2}:)(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
+    "iban": r"(?<!\w)(?=[A-Z]{2}\d{2}(?:[A-Z ]{0,8}\d){8})[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+    "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
     "card": r"(?<![\w-])(?:\d{16}|[2-6]\d{12,18}|1800\d{11}|6\d{3}(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}(?:[ -]\d{4}){3}"
             r"|3\d{3}[ -]\d{6}[ -]\d{4,5}|4\d{3}(?:[ -]\d{3}){3})(?![\w-])",
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?(?:\d{3}[ .-]?\d{4}|\d{5,8})"
@@ -36,7 +41,8 @@ PATTERNS = {
              r"|\d{3}-\d{3}-\d{4}|(?<![.,/-])(?:[2-9]\d{2}[ .][2-9]\d{2}[ .-]\d{4}"
              r"|0(?:[1-9](?:[ .-]\d{2}){4}|\d{2,4}[ -]\d{3,4}[ -]\d{3,4}|\d{1,4}[ /-]\d{5,8})))(?!\w)",
     "key": rf"(?<!\w)(?:(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{{32,128}}+|{ISSUED}[\w-]{{16,255}}+)(?!\w)",
-    "name": rf"(?<!\w)(?:{TITLE}\.? ){{1,3}}(?:\p{{Lu}}\. ?){{0,3}}{NAME}(?: (?:\p{{Lu}}\. ){{0,3}}{NAME})?",
+    "name": rf"(?<!\w)(?:{TITLE}\.? ){{1,3}}(?:\p{{Lu}}\. ?){{0,3}}(?:{PARTICLE} ){{0,3}}{NAME}"
+            rf"(?: (?:\p{{Lu}}\. ){{0,3}}(?:{PARTICLE} ){{0,3}}{NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 FEMALE = r"(?iu)^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа)\b"
@@ -67,7 +73,8 @@ def canonical(kind: Column, value: Column) -> Column:
 
     Digits of numbers, the family name of people, and lower case of others.
     """
-    return (F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "key", value)
+    return (F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(value, r"\D", "")).when(kind == "key", value)
+            .when(kind == "iban", F.regexp_replace(value, " ", ""))
             .when(kind == "name", plain(F.regexp_extract(value, r"\S+$", 0))).otherwise(F.lower(value)))
 
 
@@ -78,7 +85,7 @@ def plain(name: Column) -> Column:
 
 def called(value: Column) -> Column:
     """The given name or initials between the forms of address and the family name, or an empty string."""
-    return F.regexp_extract(value, rf"^(?:{TITLE}\.? )+(.*?)\S+$", 1)
+    return F.regexp_replace(F.regexp_extract(value, rf"^(?:{TITLE}\.? )+(.*?)\S+$", 1), rf"\b{PARTICLE} ", "")
 
 
 def person(value: Column) -> Column:
@@ -143,7 +150,8 @@ def surrogate(kind: Column, value: Column, digest: Column, attempt: Column) -> C
     start = F.regexp_extract(value, f"^{ISSUED}", 0)
     key = F.concat(start, _respelled(F.substring(value, F.length(start) + 1, F.length(value)), digest))
     renamed = F.concat(F.regexp_extract(value, r"^\S+ \S+ ", 0), plain(given_name(value, digest, attempt)))
-    return (F.when(kind == "ip", octets).when(kind == "email", email).when(kind == "key", key)
+    account = F.concat(F.substring(value, 1, 2), _respelled(F.substring(value, F.lit(3), F.length(value)), digest))
+    return (F.when(kind == "ip", octets).when(kind == "iban", account).when(kind == "email", email).when(kind == "key", key)
             .when(kind == "name", family_name(value, digest, attempt)).when(kind == "person", renamed)
             .otherwise(_respelled(value, digest)))
 
@@ -195,14 +203,14 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     holds = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    listed = stored(docs.where(holds).select(document_key().alias("key"), found.alias("found")).distinct(), "found")
-    values = listed.select("key", F.posexplode("found").alias("at", "value"))
+    # Texts with entities are stored with what was found, so that all others are matched only twice.
+    listed = stored(docs.where(holds).withColumn("key", document_key())
+                    .withColumn("found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))), "found")
+    values = listed.select("key", "found").distinct().select("key", F.posexplode("found").alias("at", "value"))
     drawn = stored(draw_surrogates(values, secret), "surrogates")
     lists = (values.join(drawn, "value").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("found"))
              .select("key", F.col("found.surrogate").alias("surrogates")))
     gaps = F.split("text", ENTITY, -1)
     woven = F.zip_with(gaps, "surrogates", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    changed = (docs.where(holds).withColumn("key", document_key()).join(lists, "key")
-               .select("doc_id", F.array_join(woven, "").alias("text"), F.size("surrogates").alias("n_replaced")))
+    changed = listed.join(lists, "key").select("doc_id", F.array_join(woven, "").alias("text"), F.size("surrogates").alias("n_replaced"))
     return docs.where(~holds).withColumn("n_replaced", F.lit(0)).unionByName(changed)
