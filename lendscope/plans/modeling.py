@@ -367,15 +367,22 @@ def train_test_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Impurity importance of all 30 slots in a 50-tree forest fitted on all cleaned rows."""
+    """Impurity importance of all 30 slots in a 50-tree forest fitted on all cleaned rows.
+
+    Trees can't learn from NaN, so rows that hold one are left out, and the log says how many.
+    """
     cleaned, _ = cleaned_rows(spark, root)
     indexer, _ = fx.fit_category_indexer(cleaned)
     stages = PipelineModel(stages=[fx.label_indexer(), indexer, fx.feature_assembler()])
     path = scratch_path(spark, "importance_features")
     featured = stages.transform(cleaned)
-    featured.where(fx.all_finite("features")).select("label", fx.features_as_array()).write.parquet(path)
+    featured.select("label", fx.features_as_array(), fx.all_finite("features").alias("finite")).write.parquet(path)
     max_bins = max(32, fx.max_label_count(indexer) + 1)
-    stored = spark.read.parquet(path).select("label", fx.as_features("features", featured))
+    stored = spark.read.parquet(path)
+    left_out = stored.where("NOT finite").count()
+    if left_out:
+        log.warning("%d rows hold NaN features and are left out of the importances", left_out)
+    stored = stored.where("finite").select("label", fx.as_features("features", featured))
     forest = make_classifier("random_forest", max_bins).fit(stored)
     imp = forest.featureImportances.toArray().tolist()
     names = fx.slot_names()
