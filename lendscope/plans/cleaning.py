@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import safe_div
 from lendscope.operators.clean import clean_applications, column_medians, impute, unify_spellings
+from lendscope.operators.patterns import flag_patterns
 from lendscope.plans.history import current_applications, store_name
 from lendscope.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from lendscope.session import scratch_path, unique_table_name, work_dir
@@ -134,6 +135,30 @@ def _curated_sql() -> str:
 CURATED_APPLICATIONS_SQL = _curated_sql()
 
 
+def denial_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of up to three category values with their denial rate, and what each adds to its parts."""
+    curated = curated_applications(spark, root)
+    return flag_patterns(curated.withColumn("is_denied", F.col("status") == 1), CATEGORY_COLUMNS, "is_denied")
+
+
+DENIAL_PATTERNS_SQL = f"""
+WITH curated AS ({CURATED_APPLICATIONS_SQL}),
+r AS (SELECT row_number() OVER () AS row, status, [{", ".join(f"'{c}=' || {c}" for c in CATEGORY_COLUMNS)}] AS items FROM curated),
+i AS (SELECT row, status, unnest(items) AS item, unnest(range(len(items))) AS place FROM r),
+p AS (SELECT [item] AS parts, status FROM i
+      UNION ALL SELECT [a.item, b.item], a.status FROM i a JOIN i b ON a.row = b.row AND a.place < b.place
+      UNION ALL SELECT [a.item, b.item, c.item], a.status
+      FROM i a JOIN i b ON a.row = b.row AND a.place < b.place JOIN i c ON b.row = c.row AND b.place < c.place),
+g AS (SELECT parts, count(*) AS n, count(*) FILTER (WHERE status = 1) AS denied FROM p GROUP BY parts
+      HAVING 100 * count(*) >= (SELECT count(*) FROM r)),
+s AS (SELECT parts, denied / n AS rate FROM g UNION ALL SELECT []::VARCHAR[], count(*) FILTER (WHERE status = 1) / count(*) FROM r),
+l AS (SELECT *, unnest(range(1, len(parts) + 1)) AS k FROM g)
+SELECT array_to_string(l.parts, ' & ') AS pattern, len(l.parts)::INT AS columns_used, n::BIGINT AS applications,
+       denied::BIGINT AS denied, denied / n AS denial_rate, denied / n - max(s.rate) AS gain
+FROM l JOIN s ON s.parts = l.parts[1:k - 1] || l.parts[k + 1:] GROUP BY l.parts, n, denied
+"""
+
+
 # ---- single cleaning steps on the raw table ---------------------------------------------
 
 def drop_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from lendscope.operators import evaluation as ev
 from lendscope.operators import features as fx
 from lendscope.operators.clean import (APPLICATION_ROW_KEY, ApplicationCleanerModel,
-                                       clean_applications, drop_duplicates, fill_categories)
+                                       clean_applications, column_medians, drop_duplicates, fill_categories)
 from lendscope.operators.models import FAMILIES, family_of, make_classifier, score_batch, score_rows
+from lendscope.operators.reasons import denial_reasons as reasons_of_denials
 from lendscope.plans.history import store_name
 from lendscope.schema import APPLICATIONS_SCHEMA, FEATURE_CATEGORY_COLUMNS
 from lendscope.session import scratch_path, unique_table_name
@@ -70,6 +71,7 @@ class Search:
 _prepared: dict[tuple[str, ...], Prepared] = {}
 _searches: dict[tuple[str, ...], Search] = {}
 _family_models: dict[tuple[str, ...], tuple[object, str]] = {}
+_scoring_pipelines: dict[tuple[str, ...], str] = {}
 
 
 def _key(spark: SparkSession, root: str) -> tuple[str, ...]:
@@ -397,13 +399,17 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 def scoring_pipeline(spark: SparkSession, root: str) -> str:
     """Save cleaner, category indexer, assembler and winning classifier as one pipeline.
 
-    Returns its path; scoring jobs load it from there.
+    Returns its path; scoring jobs load it from there, the same one throughout a session.
     """
+    key = _key(spark, root)
+    if key in _scoring_pipelines:
+        return _scoring_pipelines[key]
     p, s = prepare(spark, root), search(spark, root)
     indexer, assembler = p.stages.stages[1], p.stages.stages[2]
     model = PipelineModel(stages=[p.cleaner, indexer, assembler, s.best.stages[-1]])
     path = scratch_path(spark, "scoring_pipeline")
     model.write().save(path)
+    _scoring_pipelines[key] = path
     return path
 
 
@@ -420,3 +426,21 @@ def score_new_applications(spark: SparkSession, root: str) -> DataFrame:
     table = append_table(decisions.withColumn("run", F.lit(run)), store_name("decisions", root),
                          scratch_path(spark, "decisions"))
     return table.where(F.col("run") == run).drop("run")
+
+
+def typical_values(spark: SparkSession, root: str) -> dict[str, object]:
+    """The usual value of each feature's source column over all cleaned applications.
+
+    Numbers have their lower median, categories their most frequent value (ties by code point).
+    """
+    p = prepare(spark, root)
+    year = p.rows.select(fx.features_as_array()).select(F.col("features")[0].alias("year"))
+    common = category_index(spark, root).where("index = 0 AND value IS NOT NULL").collect()
+    return {**column_medians(year, ["year"], exact=True), **p.cleaner.medians, **{r["column_name"]: r["value"] for r in common}}
+
+
+def denial_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """The applicant's values that raised the saved model's score most, per denied line of the new batch."""
+    from lendscope.plans.ingest import parsed_export_lines
+    model = PipelineModel.load(scoring_pipeline(spark, root))
+    return reasons_of_denials(model, csv_lines.valid_rows(parsed_export_lines(spark, root)), typical_values(spark, root))
