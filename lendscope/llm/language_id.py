@@ -9,7 +9,7 @@ matrix, computed for many texts at once as matrix products.
 A language's score of a text that shares nothing with the landmarks is the language's share of
 the fit. How far a text rises above that tells whether it is in the language at all. The least
 rise to ask for comes from the labelled texts, each scored as if it had not been learned from.
-A language with few labelled texts asks for none, so that no text is turned away for want of labels.
+With few labels these rise less, so the language then asks for less of other texts too.
 
 N-grams are hashed to `2 ** bits` slots, so a text of any length is a bit set of fixed size.
 """
@@ -29,9 +29,8 @@ UNDETERMINED = "und"
 #: Characters handled at a time, and texts per matrix product.
 SLICE, TEXTS = 1 << 18, 128
 #: Distinct n-grams from which a text is judged in full (shorter ones can share less), the part of
-#: the labelled texts that may be mislabelled, the part of the others' least rise to ask for, and
-#: the labelled texts that a language needs to ask for any.
-FULL, STRAY, LENIENCE, ENOUGH = 350, 0.01, 1 / 3, 80
+#: the labelled texts that may be mislabelled, and the part of the others' least rise to ask for.
+FULL, STRAY, LENIENCE = 350, 0.01, 1 / 3
 
 
 def gram_slots(text: str, orders: int, bits: int) -> np.ndarray:
@@ -121,8 +120,8 @@ def fit_language_model(docs: DataFrame, per_language: int = 300, landmarks: int
     pull = (space * np.linalg.solve(spread, space.T).T).sum(1)
     unseen = ((space @ solved + shares)[np.arange(len(space)), own_lang] - pull) / (1 - pull)
     rises = rise(unseen, shares[own_lang], texts.sum(1))
-    least = np.array([LENIENCE * np.quantile(rises[own_lang == k], STRAY) if len(own) >= ENOUGH else -np.inf
-                      for k, own in enumerate(picked)])
+    lowest = np.array([np.quantile(rises[own_lang == k], STRAY) for k in range(len(picked))])
+    least = np.minimum(LENIENCE * lowest, lowest)
     return LanguageModel([own[0]["lang"] for own in picked], np.packbits(marks, axis=1), to_space @ solved, shares, least, orders, bits)
 
 
