@@ -18,6 +18,7 @@ their full range as the band, which keeps the method exact for small inputs too.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,6 +117,36 @@ def exact_lower_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                            few_groups)
 
 
+def column_lower_quantiles(df: DataFrame, p: float) -> dict[str, float | None]:
+    """The observed value at rank ceil(p n) of each column of doubles (exact); None without values.
+
+    The band method for whole columns: they are aggregated side by side, and only values
+    inside a band become rows. One band and one count per column reach the driver.
+    """
+    names = df.columns
+    values = df.toDF(*[f"_{i}" for i in range(len(names))])
+    sketch = [max(0.0, p - BAND_MARGIN), min(1.0, p + BAND_MARGIN)]
+    stats = values.agg(*[
+        F.struct(F.count(c).alias("n"), F.min(c).alias("min"), F.max(c).alias("max"),
+                 F.percentile_approx(c, sketch, SKETCH_ACCURACY).alias("band")).alias(c) for c in values.columns]).first()
+    bands = {c: (s["min"], s["max"]) if s["n"] < SMALL_GROUP else tuple(s["band"])
+             for c, s in stats.asDict().items() if s["n"]}
+    found = {c: lo for c, (lo, hi) in bands.items() if lo == hi}
+    wide = {c: band for c, band in bands.items() if c not in found}
+    if wide:
+        below = values.agg(*[F.count_if(F.col(c) < lo).alias(c) for c, (lo, _) in wide.items()]).first()
+        cells = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(max(1, math.ceil(p * stats[c]["n"])) - below[c]).alias("rank"),
+                                   F.when(F.col(c).between(lo, hi), F.col(c)).alias("value"))
+                          for c, (lo, hi) in wide.items()])
+        counts = (values.select(F.inline(F.filter(cells, lambda x: x["value"].isNotNull())))
+                  .groupBy("name", "rank", "value").agg(F.count(F.lit(1)).alias("rows")))
+        upto = Window.partitionBy("name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        picked = (counts.withColumn("upto", F.sum("rows").over(upto)).where(F.col("upto") >= F.col("rank"))
+                  .groupBy("name").agg(F.min("value").alias("value")))
+        found |= {r["name"]: r["value"] for r in picked.collect()}
+    return {name: found.get(c) for name, c in zip(names, values.columns)}
+
+
 def interpolated_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                            probs: dict[str, float], few_groups: bool = False) -> DataFrame:
     """Per group, quantiles interpolated linearly at position (n - 1) p counted from 0.

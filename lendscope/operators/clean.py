@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.expressions import trimmed
-from lendscope.functions.quantiles import approx_quantiles, exact_lower_quantiles
+from lendscope.functions.quantiles import approx_quantiles, column_lower_quantiles
 from lendscope.schema import CATEGORY_COLUMNS, FILL_VALUE, NUMERIC_COLUMNS
 
 # Key columns of the applications table: rows equal in these are full copies.
@@ -30,9 +30,10 @@ def drop_duplicates(df: DataFrame, key: Sequence[str] | None = None) -> DataFram
 
     When the table promises that rows equal in `key` are identical copies, pass
     it: the shuffle then hashes a few columns instead of every column, with the
-    same result.
+    same result. Rows are dealt out by key first. Few rows repeat, so looking for copies
+    before the shuffle would sort (and spill) whole rows once more for little.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    return df.repartition(*key).dropDuplicates(list(key)) if key else df.dropDuplicates()
 
 
 def fill_categories(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,
@@ -63,20 +64,17 @@ def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = False,
 
     Exact mode returns the lower median (the value at rank ceil(n/2)); otherwise an
     observed value within `relative_error * n` ranks of it. An all-null column maps
-    to None. The columns are stacked into (column_name, value) rows so that one
-    aggregation serves all of them.
+    to None.
     """
     columns = list(columns)
     if not columns:
         return {}
+    if exact:
+        return column_lower_quantiles(df.select(*[_not_nan(c).alias(c) for c in columns]), 0.5)
     stack = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), _not_nan(c).alias("value")) for c in columns]))
     long = df.select(stack.alias("_s")).select("_s.column_name", "_s.value")
-    if exact:
-        stats = exact_lower_quantiles(long, ["column_name"], "value", {"median": 0.5},
-                                      few_groups=True)
-    else:
-        stats = approx_quantiles(long, ["column_name"], "value", {"median": 0.5}, relative_error)
+    stats = approx_quantiles(long, ["column_name"], "value", {"median": 0.5}, relative_error)
     found = {r["column_name"]: r["median"] for r in stats.collect()}
     return {c: found.get(c) for c in columns}
 
