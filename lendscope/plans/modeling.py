@@ -26,7 +26,7 @@ from lendscope.operators import evaluation as ev
 from lendscope.operators import features as fx
 from lendscope.operators.clean import (APPLICATION_ROW_KEY, ApplicationCleanerModel,
                                        clean_applications, column_medians, drop_duplicates, fill_categories)
-from lendscope.operators.models import (DEEP_FOREST, FAMILIES, family_of, fits_at_once, make_classifier,
+from lendscope.operators.models import (DEEP_FOREST, FAMILIES, family_of, fits_at_once, in_bounded_parts, make_classifier,
                                         score_batch, score_rows)
 from lendscope.operators.reasons import denial_reasons as reasons_of_denials
 from lendscope.plans.history import store_name
@@ -229,8 +229,10 @@ def fitted_family(spark: SparkSession, root: str, family: str):
     key = (*_key(spark, root), family)
     if key not in _family_models:
         p = prepare(spark, root)
-        model = make_classifier(family, p.max_bins).fit(
-            _train_rows(p, finite=family != "naive_bayes"))
+        train = _train_rows(p, finite=family != "naive_bayes")
+        if family == "random_forest":
+            train = in_bounded_parts(train, train.count(), ROW_KEY)
+        model = make_classifier(family, p.max_bins).fit(train)
         path = scratch_path(spark, f"model_{family}")
         model.write().save(path)
         _family_models[key] = (model, path)
@@ -387,7 +389,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     if left_out:
         log.warning("%d rows hold NaN features and are left out of the importances", left_out)
     stored = stored.where("finite").select(*ROW_KEY, fx.as_stored("label", featured), fx.as_features("features", featured))
-    forest = make_classifier("random_forest", max_bins).fit(stored)
+    forest = make_classifier("random_forest", max_bins).fit(in_bounded_parts(stored, stored.count(), ROW_KEY))
     imp = forest.featureImportances.toArray().tolist()
     names = fx.slot_names()
     order = sorted(range(len(names)), key=lambda i: (-imp[i], i))
