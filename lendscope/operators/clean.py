@@ -31,9 +31,13 @@ def drop_duplicates(df: DataFrame, key: Sequence[str] | None = None) -> DataFram
     When the table promises that rows equal in `key` are identical copies, pass
     it: the shuffle then hashes a few columns instead of every column, with the
     same result. Rows are dealt out by key first. Few rows repeat, so looking for copies
-    before the shuffle would sort (and spill) whole rows once more for little.
+    before the shuffle would sort (and spill) whole rows once more for little. Copies are
+    numbered rather than aggregated, which would take each row apart column by column.
     """
-    return df.repartition(*key).dropDuplicates(list(key)) if key else df.dropDuplicates()
+    if not key:
+        return df.dropDuplicates()
+    copies = Window.partitionBy(*key).orderBy(*key)
+    return df.repartition(*key).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def fill_categories(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,

@@ -27,3 +27,10 @@ def test_rows_are_dealt_out_before_copies_are_dropped(spark):
     plan = distinct._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange"):]
     assert sorted(distinct.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+
+
+def test_copies_are_dropped_without_taking_rows_apart(spark):
+    rows = spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0), (2, None, None)], "id int, text string, x double")
+    distinct = drop_duplicates(rows, ["id"])
+    assert "Aggregate" not in distinct._jdf.queryExecution().executedPlan().toString()
+    assert sorted(distinct.collect()) == [(1, "a", 1.0), (2, None, None)]
