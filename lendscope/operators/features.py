@@ -10,6 +10,8 @@ code-point order of the value) is the same one StringIndexer uses.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -147,6 +149,11 @@ def as_stored(column: str, like: DataFrame) -> Column:
     return F.col(column).alias(column, metadata=like.schema[column].metadata)
 
 
-def all_finite(features: str = "features") -> Column:
-    """True when no slot of the feature vector is NaN (such rows cannot train a model)."""
-    return F.forall(vector_to_array(F.col(features)), lambda x: ~F.isnan(x))
+def all_finite(numeric: Sequence[str] = ("year", *NUMERIC_COLUMNS)) -> Column:
+    """True when no slot of the row's feature vector is NaN (such rows cannot train a model).
+
+    Read from the assembler's numeric inputs, of which null and NaN become NaN; category
+    indexes are always numbers. Asking the vector itself would assemble it a second time.
+    """
+    gaps = [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in numeric]
+    return ~reduce(or_, gaps)

@@ -107,7 +107,7 @@ def prepare(spark: SparkSession, root: str) -> Prepared:
     featured = stages.transform(with_split)
     out = featured.select(
         *ROW_KEY, "split", fx.fold_column("id", fx.FOLD_SEED, CV_FOLDS).alias("fold"),
-        "label", fx.features_as_array(), fx.all_finite("features").alias("finite"))
+        "label", fx.features_as_array(), fx.all_finite().alias("finite"))
     path = scratch_path(spark, "features")
     out.write.parquet(path)
     stored = spark.read.parquet(path)
@@ -382,7 +382,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     stages = PipelineModel(stages=[fx.label_indexer(), indexer, fx.feature_assembler()])
     path = scratch_path(spark, "importance_features")
     featured = stages.transform(cleaned)
-    featured.select(*ROW_KEY, "label", fx.features_as_array(), fx.all_finite("features").alias("finite")).write.parquet(path)
+    featured.select(*ROW_KEY, "label", fx.features_as_array(), fx.all_finite().alias("finite")).write.parquet(path)
     max_bins = max(32, fx.max_label_count(indexer) + 1)
     stored = spark.read.parquet(path)
     left_out = stored.where("NOT finite").count()

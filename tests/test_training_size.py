@@ -1,8 +1,9 @@
-"""How large training tables are dealt out over tasks and over time."""
+"""How large training tables are prepared, and dealt out over tasks and over time."""
 
 from __future__ import annotations
 
 from lendscope.operators import models
+from lendscope.operators.features import all_finite
 
 
 def test_training_rows_are_spread_over_enough_tasks(spark):
@@ -10,3 +11,8 @@ def test_training_rows_are_spread_over_enough_tasks(spark):
     assert models.in_bounded_parts(rows, 1000, ["id"], most=100).rdd.getNumPartitions() == 10
     assert models.in_bounded_parts(rows, 1000, ["id"]).rdd.getNumPartitions() == 1
     assert [models.fits_at_once(n) for n in (0, 4_000_000, 6_000_000, 40_000_000)] == [4, 4, 2, 1]
+
+
+def test_gaps_are_found_without_the_assembled_vector(spark):
+    rows = spark.createDataFrame([(1, 0.5), (1, float("nan")), (None, 0.5), (2, None)], "a int, b double")
+    assert [r[0] for r in rows.select(all_finite(["a", "b"])).collect()] == [True, False, False, False]
