@@ -104,3 +104,15 @@ def test_retraining_holds_ids_out_of_both_models(spark, small):
     assert set(rows) == {"current", "retrained"}
     assert rows["current"].test_rows == rows["retrained"].test_rows > 0
     assert rows["retrained"].train_rows >= rows["current"].train_rows
+
+
+def test_training_rows_meet_the_batch_once(spark, small, monkeypatch):
+    fit, plans = retraining.fit_forest, []
+
+    def recorded(train):
+        plans.append(train._jdf.queryExecution().optimizedPlan().toString())
+        return fit(train)
+
+    monkeypatch.setattr(retraining, "fit_forest", recorded)
+    assert retraining.retrain_with_new_batch(spark, small).count() == 2
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
