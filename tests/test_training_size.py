@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from lendscope.operators import models
 from lendscope.operators.features import all_finite
+from lendscope.plans import modeling
 
 
 def test_training_rows_are_spread_over_enough_tasks(spark):
@@ -16,3 +19,12 @@ def test_training_rows_are_spread_over_enough_tasks(spark):
 def test_gaps_are_found_without_the_assembled_vector(spark):
     rows = spark.createDataFrame([(1, 0.5), (1, float("nan")), (None, 0.5), (2, None)], "a int, b double")
     assert [r[0] for r in rows.select(all_finite(["a", "b"])).collect()] == [True, False, False, False]
+
+
+def test_the_jvm_compiles_the_making_of_features(spark, small, capsys):
+    stages = modeling.prepare(spark, small).stages
+    rows, _ = modeling.split_rows(spark, small)
+    capsys.readouterr()
+    modeling.feature_table(stages.transform(rows)).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
