batch_feature_drift: find exact deciles with one sketch per column and one pass less

Symptom: the search for exact quantiles kept two sketches per column in every task, and read all values once more only to count them.
Evidence: lower and upper bounds were two percentile_approx calls, each with its own buffer of the same values. Joining the counts back to the result computed them again. In batch_feature_drift the sketches shuffled 6 MB, and the query took 69.0 JVM seconds and 4.6 seconds of GC on 0.05 GB.
Fix: ask one sketch for all bounds, and carry each group's count along with its bounds. box_stats, outliers, column_quantiles and the drawing of good documents use the same search; their results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 758 s, shuffle 3.06 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.20 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4582 -> 2874 s, shuffle 18.39 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 7.23 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 899 -> 733 s, shuffle 3.06 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.20 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -40,21 +40,20 @@ def lower_rank(p: float) -> RankFn:
 
 def _band_bounds(values: DataFrame, keys: list[str], value: str,
                  probs: Sequence[float]) -> DataFrame:
-    lows = [max(0.0, p - BAND_MARGIN) for p in probs]
-    highs = [min(1.0, p + BAND_MARGIN) for p in probs]
+    # One list of edges, so that a group keeps and shuffles a single sketch.
+    edges = [max(0.0, p - BAND_MARGIN) for p in probs] + [min(1.0, p + BAND_MARGIN) for p in probs]
     stats = values.groupBy(*keys).agg(
         F.count(value).alias("_n"),
         F.min(value).alias("_min"),
         F.max(value).alias("_max"),
-        F.percentile_approx(value, lows, SKETCH_ACCURACY).alias("_lows"),
-        F.percentile_approx(value, highs, SKETCH_ACCURACY).alias("_highs"),
+        F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("_edges"),
     )
     small = F.col("_n") < SMALL_GROUP
     return stats.select(
         *keys, "_n",
-        *[F.when(small, F.col("_min")).otherwise(F.col("_lows")[i]).alias(f"_lo{i}")
+        *[F.when(small, F.col("_min")).otherwise(F.col("_edges")[i]).alias(f"_lo{i}")
           for i in range(len(probs))],
-        *[F.when(small, F.col("_max")).otherwise(F.col("_highs")[i]).alias(f"_hi{i}")
+        *[F.when(small, F.col("_max")).otherwise(F.col("_edges")[len(probs) + i]).alias(f"_hi{i}")
           for i in range(len(probs))],
     )
 
@@ -91,23 +90,20 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
                            F.explode(spec).alias("_t")).select(
         *wk, "_n", "_t.name", "_t.rank", "_t.lo", "_t.hi")
     cond = [F.col(k).eqNullSafe(F.col(w)) for k, w in zip(keys, wk)]
-    joined = values.join(F.broadcast(wanted) if few_groups else wanted, cond).select(*keys, "name", "rank", "lo", "hi", "_v")
+    joined = values.join(F.broadcast(wanted) if few_groups else wanted, cond).select(*keys, "_n", "name", "rank", "lo", "hi", "_v")
     band = (joined.where(F.col("_v") <= F.col("hi"))
-            .select(*keys, "name", "rank",
+            .select(*keys, "_n", "name", "rank",
                     F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_b"))
-            .groupBy(*keys, "name", "rank", "_b").agg(F.count(F.lit(1)).alias("_c")))
+            .groupBy(*keys, "_n", "name", "rank", "_b").agg(F.count(F.lit(1)).alias("_c")))
     w = (Window.partitionBy(*keys, "name").orderBy(F.col("_b").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     picked = (band.withColumn("_cum", F.sum("_c").over(w))
-              .groupBy(*keys, "name")
+              .groupBy(*keys, "_n", "name")
               .agg(F.min(F.when(F.col("_cum") >= F.col("rank"), F.col("_b"))).alias("_x")))
     names = [name for name, _, _ in targets]
-    wide = (picked.groupBy(*keys).pivot("name", names).agg(F.first("_x"))
-            .select(*[F.col(k).alias(w) for k, w in zip(keys, wk)], *names))
-    counts = bounds.select(*keys, F.col("_n").alias("n"))
-    cond = [F.col(k).eqNullSafe(F.col(w)) for k, w in zip(keys, wk)]
-    return counts.join(wide, cond, "left").select(
-        *keys, "n", *[F.col(nm).cast("double").alias(nm) for nm in names])
+    # Every group has a value inside each band, so its count comes along and needs no pass of its own.
+    wide = picked.groupBy(*keys, "_n").pivot("name", names).agg(F.first("_x"))
+    return wide.select(*keys, F.col("_n").alias("n"), *[F.col(nm).cast("double").alias(nm) for nm in names])
 
 
 def exact_lower_quantiles(df: DataFrame, keys: Sequence[str], value: str,

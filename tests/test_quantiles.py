@@ -63,3 +63,11 @@ def test_approx_quantiles_within_rank_error(values):
         hi = np.searchsorted(s, r.m, side="right")
         target = math.ceil(0.5 * n)
         assert min(abs(k - target) for k in (lo, hi)) <= err * n or lo <= target <= hi
+
+
+def test_groups_are_sketched_once(values):
+    """Bounds and count of a group come from one aggregation with one sketch."""
+    df, _ = values
+    found = q.exact_lower_quantiles(df, ["g"], "v", {"p25": 0.25, "p75": 0.75}, few_groups=True)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("percentile_approx(") == 1 and plan.count("LogicalRDD") == 2
