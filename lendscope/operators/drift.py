batch_feature_drift: count feature groups by position instead of by name

Symptom: counting the groups of all features was the query's most expensive stage, with 23 of 65 JVM seconds on 0.05 GB.
Evidence: each application becomes 30 rows there, and each row carried the feature's name and a flag into the count.
Fix: unfold one array of group values and count by the feature's position; names are added to the finished result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 758 s, shuffle 3.06 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.20 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4582 -> 2874 s, shuffle 18.39 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 7.23 GB, longest task 72 -> 41 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 899 -> 733 s, shuffle 3.06 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.20 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -54,26 +54,24 @@ def feature_drift(baseline: DataFrame, batch: DataFrame, numeric: Sequence[str],
         below = F.size(F.filter(F.lit(found[c]), lambda d: d < x)) if c in found else F.lit(0)
         return F.when(x.isNotNull(), below).cast("string")
 
-    def cell(c: str, number: bool, value: Column) -> Column:
-        return F.struct(F.lit(c).alias("feature"), F.lit(number).alias("number"), value.alias("value"))
-
-    groups = F.array(*[cell(c, True, numeric_group(c)) for c in numeric],
-                     *[cell(c, False, F.col(c).cast("string")) for c in categories])
-    sides = [df.select(F.inline(groups)).groupBy("feature", "number", "value").agg(
-        F.count(F.lit(1)).alias("rows")).select("feature", "number", "value", *[
+    # Groups are counted by the feature's position; names would make every row and key longer.
+    features = [*numeric, *categories]
+    groups = F.array(*[numeric_group(c) for c in numeric], *[F.col(c).cast("string") for c in categories])
+    sides = [df.select(F.posexplode(groups).alias("at", "value")).groupBy("at", "value").agg(
+        F.count(F.lit(1)).alias("rows")).select("at", "value", *[
             (F.col("rows") if side == name else F.lit(0).cast("long")).alias(name) for name in ("old", "new")])
         for side, df in (("old", baseline), ("new", batch))]
-    counts = sides[0].unionByName(sides[1]).groupBy("feature", "number", "value").agg(
+    counts = sides[0].unionByName(sides[1]).groupBy("at", "value").agg(
         F.sum("old").alias("old"), F.sum("new").alias("new"))
     # The window and the sums below run over groups, not over input rows.
-    feature = Window.partitionBy("feature")
+    feature = Window.partitionBy("at")
     old, new = (safe_div(F.col(c), F.sum(c).over(feature)) for c in ("old", "new"))
     shares = counts.withColumns({"p": new, "q": old})
     missing = F.col("value").isNull()
     unseen = F.sum(F.when(~missing & (F.col("old") == 0), F.col("new")).otherwise(0))
-    return shares.groupBy("feature", "number").agg(
+    return shares.groupBy("at").agg(
         F.sum(F.when(missing, F.col("q")).otherwise(0.0)).alias("baseline_missing"),
         F.sum(F.when(missing, F.col("p")).otherwise(0.0)).alias("batch_missing"),
         unseen.alias("unseen"), F.sum(stability_term(F.col("p"), F.col("q"))).alias("psi")).select(
-            "feature", "baseline_missing", "batch_missing",
-            F.when(~F.col("number"), F.col("unseen")).alias("unseen_rows"), "psi")
+            F.array(*[F.lit(c) for c in features])[F.col("at")].alias("feature"), "baseline_missing", "batch_missing",
+            F.when(F.col("at") >= len(numeric), F.col("unseen")).alias("unseen_rows"), "psi")

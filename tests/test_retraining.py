@@ -57,6 +57,13 @@ def test_feature_drift_computes_its_baseline_once(spark):
     assert found["x"].psi > 1 and found["c"].psi == 0 and found["c"].baseline_missing == 0.5
 
 
+def test_feature_names_are_not_shuffled_with_the_counts(spark):
+    rows = spark.createDataFrame([(1.0, "a"), (2.0, None)], "x double, c string")
+    plan = feature_drift(rows, rows, ["x"], ["c"])._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("feature" in line for line in shuffled)
+
+
 def test_gaussian_bayes_leaves_nan_out_of_its_slot_only(spark):
     rows = [(0.0, [1.0, 10.0]), (0.0, [3.0, float("nan")]), (0.0, [2.0, 14.0]), (1.0, [8.0, 20.0]), (1.0, [6.0, 26.0])]
     df = spark.createDataFrame(rows, "label double, x array<double>").select("label", array_to_vector("x").alias("features"))
